@@ -46,3 +46,22 @@ def read_table_stream(spark: SparkSession, path: str, schema: T.StructType, max_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return with_utc_timestamps(reader.load(path))
+
+
+def table_stream(spark: SparkSession, table_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table read as a stream of its files.
+
+    A table stored as a folder is streamed as that folder; a table stored as
+    a single file is streamed from its parent folder filtered to that file
+    name, since a file stream source watches folders.
+    """
+    schema = stream_schema(spark, table_dir, name)
+    path = table_path(table_dir, name)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return with_utc_timestamps(reader.load(path))
+    return with_utc_timestamps(reader.option("pathGlobFilter", f"{name}.parquet").load(table_dir))
