@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 REVENUE_TYPE = T.DecimalType(22, 2)
 
-# Bits of grouping_id() over ("product", "buyer"): a set that groups by product
+# Lowest two bits of grouping_id() over (*by, "product", "buyer"): a set that groups by product
 # aggregates buyer away (bit 0 set); a set that groups by buyer sets bit 1.
 _BY_PRODUCT = 1
 _BY_BUYER = 2
@@ -34,17 +34,23 @@ def purchase_report(tagged: DataFrame, by: list[str] | None = None) -> DataFrame
 
     ``tagged`` has ``buyer``, ``product``, ``price`` (null for invalid lines).
     ``by`` optionally adds grouping columns (e.g. a time window); without it
-    the result is exactly one row, also for empty input.
+    the result is exactly one row, also for empty input. Pre-aggregated rows
+    are accepted too: when ``tagged`` has ``n`` and ``spend`` columns (rows
+    already summed per buyer and product) those are summed instead of
+    counting rows, so a report can be rebuilt from stored partial counts.
     """
     by = list(by or [])
     cols = by + ["product", "buyer"]
+    weighted = "n" in tagged.columns and "spend" in tagged.columns
+    n_col = F.col("n") if weighted else F.lit(1)
+    spend_col = F.col("spend") if weighted else F.col("price")
     partial = (
-        tagged.select(*by, "product", "buyer", "price")
+        tagged.select(*by, "product", "buyer", n_col.alias("_n"), spend_col.alias("_spend"))
         .groupingSets([by + ["product"], by + ["buyer"]], *cols)
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("price").alias("spend"),
-            F.grouping_id("product", "buyer").alias("gid"),
+            F.sum("_n").alias("n"),
+            F.sum("_spend").alias("spend"),
+            F.grouping_id(*cols).alias("gid"),
         )
     )
     is_product_row = (F.col("gid") == _BY_PRODUCT) & F.col("product").isNotNull()
