@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from souk.operators.ranking_metrics import average_precision
+
 USER_KEYS = ["u7", "u11", "u13"]
 ITEM_KEYS = ["i17", "i19", "i23"]
 
@@ -152,29 +154,5 @@ def relevant_ranks(ratings: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def ap_table(ratings: DataFrame, items: DataFrame, k: int | None) -> DataFrame:
-    """Per user: average precision of the stand-in ranking.
-
-    ``k`` given: the truncated rule, AP@k = sum over ranks i <= k of
-    hit(i) * hits(1..i) / i divided by min(len(actual), k), where len counts
-    every row of the user (repeats and non-catalogue items included), and 1.0
-    for an empty list. ``k`` None: the standard untruncated average precision
-    over the distinct relevant items (0 for none).
-
-    Hits are counted per user over distinct relevant items, which number at
-    most the catalogue size whatever the number of rows.
-    """
-    per_user = ratings.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("item_id").alias("n_distinct")
-    )
-    ranks = relevant_ranks(ratings, items)
-    if k is not None:
-        ranks = ranks.filter(F.col("rank") <= k)
-    hits = F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))
-    sums = ranks.withColumn("hits", hits).groupBy("user_id").agg(F.sum(F.col("hits") / F.col("rank")).alias("s"))
-    joined = per_user.join(sums, "user_id", "left")
-    if k is not None:
-        denom = F.least(F.col("n_rows"), F.lit(k))
-        ap = F.when(F.col("n_rows") == 0, F.lit(1.0)).otherwise(F.coalesce(F.col("s"), F.lit(0.0)) / denom)
-    else:
-        ap = F.when(F.col("n_distinct") == 0, F.lit(0.0)).otherwise(F.coalesce(F.col("s"), F.lit(0.0)) / F.col("n_distinct"))
-    return joined.select("user_id", ap.cast("double").alias("ap"))
+    """Per user: average precision of the stand-in ranking (see ``ranking_metrics``)."""
+    return average_precision(ratings, relevant_ranks(ratings, items), k)
