@@ -41,9 +41,31 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("label", T.DoubleType()),
         T.StructField("prediction", T.DoubleType()),
+        T.StructField("mse_nan", T.BooleanType()),
+        T.StructField("weights_nan", T.ArrayType(T.BooleanType())),
+        T.StructField("prediction_nan", T.BooleanType()),
     ]
 )
 
+# Arrow turns NaN coming from pandas into null; the replay sends NaN masks
+# along and the values are restored on the JVM side, so an overflowed model
+# keeps its IEEE NaN (infinities pass through unchanged).
+_NAN = float("nan")
+
+
+def _restore_nans(df: DataFrame) -> DataFrame:
+    weights = F.when(
+        F.col("weights").isNotNull(),
+        F.zip_with("weights", "weights_nan", lambda w, m: F.when(m, F.lit(_NAN)).otherwise(w)),
+    )
+    return df.select(
+        "kind", "interval", "step_size", "rows",
+        F.when(F.col("mse_nan"), F.lit(_NAN)).otherwise(F.col("mse")).alias("mse"),
+        weights.alias("weights"),
+        "seq", "label",
+        F.when(F.col("prediction_nan"), F.lit(_NAN)).otherwise(F.col("prediction")).alias("prediction"),
+    )
+
 
 def interval_column(ts_col: str, width_seconds: int) -> F.Column:
     return F.floor(F.unix_micros(F.col(ts_col)) / (width_seconds * 1_000_000)).cast("bigint")
@@ -70,11 +92,13 @@ def _replay(starts: dict[float, list[float]], width: int, keep_predictions: bool
                     w = w - s * (x.T @ resid) / n
                     weights[s] = w
                     interval = int(frame["interval"].iloc[0])
-                    out.append(("weights", interval, s, n, mse, w.tolist(), None, None, None))
+                    out.append(("weights", interval, s, n, mse, w.tolist(), None, None, None,
+                                math.isnan(mse), np.isnan(w).tolist(), None))
                     if keep_predictions:
                         pred = x @ w
                         for seq, lab, p in zip(frame["seq"].tolist(), y.tolist(), pred.tolist()):
-                            out.append(("prediction", interval, s, None, None, None, int(seq), float(lab), float(p)))
+                            out.append(("prediction", interval, s, None, None, None, int(seq), float(lab), float(p),
+                                        None, None, math.isnan(p)))
             return pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
 
         for batch in batches:
@@ -123,12 +147,13 @@ def fit_and_score(spark: SparkSession, rows: DataFrame, step_sizes: list[float],
     except Exception:
         chunks = []
     if not chunks:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
+        return _restore_nans(spark.createDataFrame([], OUTPUT_SCHEMA))
     starts = {float(s): [0.0] * n_features for s in step_sizes}
     for c in chunks:
         part = spark.read.parquet(f"{staged}/chunk={c}").repartition(1).sortWithinPartitions("interval", "seq")
         out_path = f"{work}/results/chunk={c}"
-        part.mapInPandas(_replay(starts, width_seconds, keep_predictions), OUTPUT_SCHEMA).write.mode("overwrite").parquet(out_path)
+        replayed = part.mapInPandas(_replay(starts, width_seconds, keep_predictions), OUTPUT_SCHEMA)
+        _restore_nans(replayed).write.mode("overwrite").parquet(out_path)
         last = (
             spark.read.parquet(out_path)
             .filter(F.col("kind") == "weights")

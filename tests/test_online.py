@@ -107,3 +107,19 @@ def test_predictions_use_own_interval_weights(spark, sf_mid, scratch):
     assert len(joined) == rows.count()
     for r in joined:
         assert r.prediction == pytest.approx(float(np.dot(r.features, r.weights)), rel=1e-9, abs=1e-9)
+
+
+def test_overflow_stays_nan_at_larger_scale(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.1")
+    expected = _numpy_replay(d, [1.0])
+    got = plans.online_model_comparison(spark, d, steps=(1.0,), root=os.path.join(scratch, "big")).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        k = int(r.batch_start.timestamp()) // 10
+        _, mse, _ = expected[(k, 1.0)]
+        if math.isnan(mse):
+            assert r.mse is not None and math.isnan(r.mse)
+        elif math.isinf(mse):
+            assert r.mse == mse
+        else:
+            assert r.mse == pytest.approx(mse, rel=1e-9)
