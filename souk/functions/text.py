@@ -23,9 +23,13 @@ def split_all(text: Column, sep: str) -> Column:
     return F.split(text, _regex_quote(sep), -1)
 
 
+# White space removed around fields: space, tab, LF, CR, FF, VT.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(text: Column) -> Column:
-    """Remove surrounding white space (space, tab, CR, LF, FF, VT)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove surrounding white space (space, tab, LF, CR, FF, VT)."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def is_money(text: Column) -> Column:

@@ -79,25 +79,34 @@ def user_classes(users: DataFrame) -> DataFrame:
     return users.select(*user_class_columns(F.col("user_id"))).distinct()
 
 
-def class_scores(users: DataFrame, items: DataFrame) -> DataFrame:
-    """Score of every (user class, item class) pair with the count of items strictly ahead.
+def class_pairs(users: DataFrame, classes: DataFrame) -> DataFrame:
+    """Score and size of every (user class, item class) pair, without the id lists.
 
-    Both inputs are bounded by constants (1001 and 7429 rows), so their
-    product is at most 7.4 million rows whatever the size of the tables; the
+    Both sides are bounded by constants (1001 and 7429 rows), so the product
+    is at most 7.4 million narrow rows whatever the size of the tables; the
     item-class side is broadcast.
     """
-    pairs = user_classes(users).crossJoin(F.broadcast(item_classes(items)))
-    scored = pairs.withColumn("score", _class_score())
-    by_user = Window.partitionBy(*USER_KEYS)
-    through = by_user.orderBy(F.col("score").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    tie = Window.partitionBy(*USER_KEYS, "score")
-    return scored.withColumn("ahead", F.sum("n").over(through) - F.sum("n").over(tie))
+    lean = classes.select(*ITEM_KEYS, "n")
+    return user_classes(users).crossJoin(F.broadcast(lean)).withColumn("score", _class_score())
 
 
-def class_top_k(scores: DataFrame, k: int) -> DataFrame:
+def ahead_by_score(pairs: DataFrame) -> DataFrame:
+    """Per user class and score: items with that score (``tie_n``) and items strictly ahead (``ahead``).
+
+    The window runs over one row per distinct score of a user class.
+    """
+    totals = pairs.groupBy(*USER_KEYS, "score").agg(F.sum("n").alias("tie_n"))
+    before = Window.partitionBy(*USER_KEYS).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.withColumn("ahead", F.coalesce(F.sum("tie_n").over(before), F.lit(0)))
+
+
+def class_top_k(pairs: DataFrame, classes: DataFrame, k: int) -> DataFrame:
     """Per user class: rank, item_id and score of the first k items."""
-    candidates = scores.filter(F.col("ahead") < k).select(
-        *USER_KEYS, "score", F.explode(F.slice("ids", 1, k)).alias("item_id")
+    reach = ahead_by_score(pairs).filter(F.col("ahead") < k).select(*USER_KEYS, "score")
+    candidates = (
+        pairs.join(reach, USER_KEYS + ["score"], "left_semi")
+        .join(F.broadcast(classes.select(*ITEM_KEYS, "ids")), ITEM_KEYS)
+        .select(*USER_KEYS, "score", F.explode(F.slice("ids", 1, k)).alias("item_id"))
     )
     order = Window.partitionBy(*USER_KEYS).orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (
@@ -107,46 +116,57 @@ def class_top_k(scores: DataFrame, k: int) -> DataFrame:
     )
 
 
-def top_k_items(users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
-    """user_id, rank, item_id, score: each user's first k catalogue items."""
+def _lists(users: DataFrame, items: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     distinct_users = users.select("user_id").distinct()
-    lists = class_top_k(class_scores(distinct_users, items), k)
+    classes = item_classes(items)
+    lists = class_top_k(class_pairs(distinct_users, classes), classes, k)
     keyed = distinct_users.select("user_id", *user_class_columns(F.col("user_id")))
+    return keyed, lists
+
+
+def top_k_items(users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+    """user_id, rank, item_id, score: each user's first k catalogue items."""
+    keyed, lists = _lists(users, items, k)
     return keyed.join(lists, USER_KEYS).select("user_id", "rank", "item_id", "score")
 
 
 def ranked_lists(users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """user_id, ranked: each user's first k item ids as an array in rank order."""
-    distinct_users = users.select("user_id").distinct()
-    lists = (
-        class_top_k(class_scores(distinct_users, items), k)
-        .groupBy(*USER_KEYS)
+    keyed, lists = _lists(users, items, k)
+    arrays = (
+        lists.groupBy(*USER_KEYS)
         .agg(F.sort_array(F.collect_list(F.struct("rank", "item_id"))).alias("_r"))
         .select(*USER_KEYS, F.col("_r.item_id").alias("ranked"))
     )
-    keyed = distinct_users.select("user_id", *user_class_columns(F.col("user_id")))
-    return keyed.join(lists, USER_KEYS).select("user_id", "ranked")
+    return keyed.join(arrays, USER_KEYS).select("user_id", "ranked")
 
 
 def relevant_ranks(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """Rank in the full ranking of every distinct rated item that is in the catalogue.
 
     Output: user_id, item_id, rank (1-based). Items absent from the catalogue
-    never appear in a ranking and give no row.
+    never appear in a ranking and give no row. Rank = 1 + items with a higher
+    score + items with the same score and a smaller id; the last term sums,
+    over the item classes tied with the item, the ids below it in each
+    class's sorted id list.
     """
     distinct_users = ratings.select("user_id").distinct()
-    scores = class_scores(distinct_users, items)
+    classes = item_classes(items)
+    pairs = class_pairs(distinct_users, classes)
+    ahead = ahead_by_score(pairs).select(*USER_KEYS, "score", "ahead")
     catalogue = items.select("item_id").distinct()
     rel = (
         ratings.select("user_id", "item_id").distinct()
         .join(catalogue, "item_id", "left_semi")
         .select("user_id", "item_id", *user_class_columns(F.col("user_id")), *item_class_columns(F.col("item_id")))
+        .withColumn("score", _class_score())
+        .drop(*ITEM_KEYS)
     )
-    own = rel.join(scores.select(*USER_KEYS, *ITEM_KEYS, "score", "ahead"), USER_KEYS + ITEM_KEYS)
-    ties = scores.select(*USER_KEYS, "score", F.col("ids").alias("tie_ids"))
-    tied_ahead = F.sum(F.size(F.filter("tie_ids", lambda x: x < F.col("item_id"))))
+    tie_classes = pairs.select(*USER_KEYS, "score", *ITEM_KEYS).join(F.broadcast(classes.select(*ITEM_KEYS, "ids")), ITEM_KEYS)
+    tied_ahead = F.sum(F.size(F.filter("ids", lambda x: x < F.col("item_id"))))
     return (
-        own.join(ties, USER_KEYS + ["score"])
+        rel.join(ahead, USER_KEYS + ["score"])
+        .join(tie_classes, USER_KEYS + ["score"])
         .groupBy("user_id", "item_id", "ahead")
         .agg((F.first("ahead") + tied_ahead + 1).cast("bigint").alias("rank"))
         .select("user_id", "item_id", "rank")

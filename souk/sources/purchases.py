@@ -27,40 +27,50 @@ PURCHASE_SCHEMA = T.StructType(
 PRICE_TYPE = T.DecimalType(12, 2)
 
 
-def parse_purchase_fields(line: Column) -> Column:
-    """A struct ``(valid, buyer, product, price)`` parsed from one line."""
+def _split_fields(line: Column) -> list[Column]:
     fields = split_all(line, ",")
-    buyer = strip_ws(F.get(fields, 0))
-    product = strip_ws(F.get(fields, 1))
-    price_text = strip_ws(F.get(fields, 2))
-    price = price_text.try_cast(PRICE_TYPE)
-    valid = (
+    return [
+        F.size(fields).alias("_nf"),
+        strip_ws(F.get(fields, 0)).alias("_b"),
+        strip_ws(F.get(fields, 1)).alias("_p"),
+        strip_ws(F.get(fields, 2)).alias("_t"),
+    ]
+
+
+def _valid(line: Column) -> Column:
+    price = F.col("_t").try_cast(PRICE_TYPE)
+    return (
         line.isNotNull()
-        & (F.size(fields) == 3)
-        & (F.length(buyer) > 0)
-        & (F.length(product) > 0)
-        & F.coalesce(is_money(price_text), F.lit(False))
+        & (F.col("_nf") == 3)
+        & (F.length("_b") > 0)
+        & (F.length("_p") > 0)
+        & F.coalesce(is_money(F.col("_t")), F.lit(False))
         & price.isNotNull()
     )
-    return F.struct(
-        valid.alias("valid"),
-        F.when(valid, buyer).alias("buyer"),
-        F.when(valid, product).alias("product"),
-        F.when(valid, price).alias("price"),
-    )
 
 
 def tag_purchase_lines(lines: DataFrame, line_col: str = "line", strict: bool = False) -> DataFrame:
     """Add ``valid``, ``buyer``, ``product`` and ``price`` columns to every line.
 
-    With ``strict`` the job fails on the first invalid line instead.
+    The split and trim run once per line in their own projection (Spark does
+    not merge projections that would repeat them), then validity, then the
+    typed fields. With ``strict`` the job fails on the first invalid line
+    instead.
     """
-    parsed = parse_purchase_fields(F.col(line_col))
-    tagged = lines.withColumn("_p", parsed).select("*", "_p.*").drop("_p")
+    line = F.col(line_col)
+    staged = lines.select("*", *_split_fields(line))
+    staged = staged.withColumn("valid", F.coalesce(_valid(line), F.lit(False)))
     if strict:
-        failure = F.raise_error(F.concat(F.lit("invalid purchase line: "), F.coalesce(F.col(line_col), F.lit("<null>"))))
-        tagged = tagged.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(failure))
-    return tagged
+        failure = F.raise_error(F.concat(F.lit("invalid purchase line: "), F.coalesce(line, F.lit("<null>"))))
+        staged = staged.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(failure))
+    typed = staged.select(
+        *lines.columns,
+        "valid",
+        F.when(F.col("valid"), F.col("_b")).alias("buyer"),
+        F.when(F.col("valid"), F.col("_p")).alias("product"),
+        F.when(F.col("valid"), F.col("_t").try_cast(PRICE_TYPE)).alias("price"),
+    )
+    return typed
 
 
 def parse_purchases(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq", "received_at"), strict: bool = False) -> DataFrame:
