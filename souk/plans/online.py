@@ -20,6 +20,17 @@ from souk.streaming.landing import read_landed, run_landing
 
 WIDTH_SECONDS = 10
 
+# Valid regression lines of regression_feed, as SQL (DuckDB dialect).
+PARSE_REGRESSION_LINES_SQL = r"""
+WITH s AS (SELECT seq, received_at, line, string_split(line, chr(9)) AS p FROM regression_feed),
+t AS (SELECT seq, received_at, p, trim(p[1], ' ' || chr(9) || chr(10) || chr(13)) AS lt,
+             list_transform(string_split(p[2], ','), lambda v: trim(v, ' ' || chr(9) || chr(10) || chr(13))) AS ft FROM s)
+SELECT seq, received_at, CAST(lt AS DOUBLE) AS label, list_transform(ft, lambda v: CAST(v AS DOUBLE)) AS features
+FROM t
+WHERE len(p) = 2 AND regexp_full_match(lt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND len(ft) = 100 AND len(list_filter(ft, lambda v: NOT regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'))) = 0
+"""
+
 ROW_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),

@@ -66,6 +66,8 @@ FROM tagged WHERE valid GROUP BY product
 ORDER BY purchases DESC, product ASC LIMIT 1
 """
 
+PURCHASE_QUARANTINE_SQL = VALID_PURCHASES_SQL + "SELECT seq, line FROM tagged WHERE NOT coalesce(valid, false)"
+
 PUBLISH_PURCHASES_SQL = VALID_PURCHASES_SQL + r"""
 SELECT seq, encode(buyer) AS key,
        encode(buyer || ',' || product || ',' || CAST(CAST(price_text AS DECIMAL(12,2)) AS VARCHAR)) AS value
@@ -90,9 +92,11 @@ def read_purchases(spark: SparkSession, table_dir: str) -> DataFrame:
     return parse_purchases(_feed(spark, table_dir))
 
 
-def quarantine_purchase_lines(spark: SparkSession, table_dir: str, out_path: str) -> DataFrame:
-    """Write the invalid lines (seq and raw text) to ``out_path`` and return them."""
+def purchase_quarantine(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
+    """The lines the parser sets aside (seq and raw text); written to ``out_path`` when given."""
     bad = invalid_purchase_lines(_feed(spark, table_dir))
+    if out_path is None:
+        return bad
     bad.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

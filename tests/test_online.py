@@ -15,22 +15,13 @@ from souk.plans import online as plans
 from souk.sources.regression import tag_regression_lines
 from tests.compare import assert_same_rows
 
-PARSE_SQL = r"""
-WITH s AS (SELECT seq, received_at, line, string_split(line, chr(9)) AS p FROM regression_feed),
-t AS (SELECT seq, received_at, p, trim(p[1], ' ' || chr(9) || chr(10) || chr(13)) AS lt,
-             list_transform(string_split(p[2], ','), lambda v: trim(v, ' ' || chr(9) || chr(10) || chr(13))) AS ft FROM s)
-SELECT seq, received_at, CAST(lt AS DOUBLE) AS label, list_transform(ft, lambda v: CAST(v AS DOUBLE)) AS features
-FROM t
-WHERE len(p) = 2 AND regexp_full_match(lt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-  AND len(ft) = 100 AND len(list_filter(ft, lambda v: NOT regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'))) = 0
-"""
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_parse_against_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
-    assert_same_rows(plans.parse_regression_feed(spark, d), d, PARSE_SQL)
-    assert_same_rows(plans.parse_regression_lines_stream(spark, d), d, PARSE_SQL)
+    assert_same_rows(plans.parse_regression_feed(spark, d), d, plans.PARSE_REGRESSION_LINES_SQL)
+    assert_same_rows(plans.parse_regression_lines_stream(spark, d), d, plans.PARSE_REGRESSION_LINES_SQL)
 
 
 def test_odd_lines(spark):
@@ -44,7 +35,7 @@ def test_odd_lines(spark):
 
 
 def _numpy_replay(d, steps):
-    rows = duckdb.sql(PARSE_SQL.replace("regression_feed", f"'{d}/regression_feed.parquet'")).fetchall()
+    rows = duckdb.sql(plans.PARSE_REGRESSION_LINES_SQL.replace("regression_feed", f"'{d}/regression_feed.parquet'")).fetchall()
     by_interval = {}
     for seq, ts, label, feats in rows:
         k = int(ts.timestamp() * 1_000_000) // 10_000_000 if ts.tzinfo else int((ts - ts.__class__(1970, 1, 1)).total_seconds() * 1_000_000) // 10_000_000
