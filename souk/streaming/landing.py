@@ -22,14 +22,23 @@ def batch_folder(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/batch_id={batch_id}"
 
 
-def land_batch(outputs: dict[str, Callable[[DataFrame, int], DataFrame]], root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing every output of one batch under its batch id."""
+def land_batch(outputs: dict[str, Callable[[DataFrame, int], DataFrame]], root: str,
+               partition_by: dict[str, list[str]] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing every output of one batch under its batch id.
+
+    ``partition_by`` optionally names, per output, columns to partition the
+    batch's folder by, so readers can prune by them.
+    """
+    partition_by = partition_by or {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             for table, make in outputs.items():
-                make(batch, batch_id).write.mode("overwrite").parquet(batch_folder(root, table, batch_id))
+                writer = make(batch, batch_id).write.mode("overwrite")
+                if partition_by.get(table):
+                    writer = writer.partitionBy(*partition_by[table])
+                writer.parquet(batch_folder(root, table, batch_id))
         finally:
             batch.unpersist()
 

@@ -88,6 +88,7 @@ def test_partition_independence(spark, sf_mid):
         (plans.product_popularity, plans.PRODUCT_POPULARITY_SQL),
         (plans.best_seller, plans.BEST_SELLER_SQL),
         (plans.publish_purchases_to_topic, plans.PUBLISH_PURCHASES_SQL),
+        (plans.purchase_quarantine, plans.PURCHASE_QUARANTINE_SQL),
     ],
 )
 def test_against_sql(spark, sf_mid, job, sql):
