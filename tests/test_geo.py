@@ -159,6 +159,21 @@ def test_ranges_do_not_change_acceptance(spark, sf_mid):
     assert a == b == set(_expected_accepted(sf_mid))
 
 
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (plans.flatten_gps_feed, plans.FLATTEN_GPS_FEED_SQL),
+        (plans.normalize_gps_feed, plans.NORMALIZE_GPS_FEED_SQL),
+        (plans.incremental_gps_ingest, plans.INCREMENTAL_GPS_INGEST_SQL),
+        (plans.gps_feed_stream, plans.GPS_FEED_STREAM_SQL),
+    ],
+)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_against_sql(spark, data_root, folder, job, sql):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, d), d, sql)
+
+
 def test_stream_equals_batch(spark, sf_mid, scratch):
     streamed = plans.gps_feed_stream(spark, sf_mid, os.path.join(scratch, "land"))
     batch = plans.normalize_gps_feed(spark, sf_mid)
