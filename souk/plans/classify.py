@@ -337,19 +337,30 @@ def _gd_roc_rows(data: DataFrame, labels: list[tuple[str, float, list[float]]])
 
 
 def feature_set_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
+    """ROC and PR areas of gradient-descent logistic regression on three feature sets.
+
+    The raw, standardized and standardized-with-category vectors are columns
+    of one DataFrame, so the three models advance together: one pass over the
+    rows per gradient step, and one aggregate for all three confusion counts.
+    """
     clean = _clean(spark, table_dir)
-    sets = {
-        "raw": clean.select("label", "features"),
-        "standardized": _standardized(clean, with_category=False).select("label", "features"),
-        "standardized_with_category": _standardized(clean, with_category=True).select("label", "features"),
-    }
-    out = None
-    for name, rows in sets.items():
-        weights, _ = gd.fit(rows, loss="logistic", step=1.0, steps=10)
-        preds = rows.select(F.lit(name).alias("feature_set"), "label", gd.predict_sign(F.col("features"), weights).alias("prediction"))
-        part = bm.areas(bm.confusion(preds, ["feature_set"]), ["feature_set"])
-        out = part if out is None else out.unionByName(part)
-    return out
+    index, n_levels = _indexed(clean)
+    rows = feat.one_hot(clean, index, n_levels).select(
+        "label",
+        F.col("features").alias("raw"),
+        F.col("features").alias("standardized"),
+        F.concat("onehot", "features").alias("standardized_with_category"),
+    )
+    rows = feat.standardize(feat.standardize(rows, "standardized"), "standardized_with_category")
+    names = ["raw", "standardized", "standardized_with_category"]
+    runs = [gd.Run(loss="logistic", step=1.0, record_at=[10], col=name) for name in names]
+    gd.fit_runs(rows, runs)
+    cols = [
+        F.struct(F.lit(name).alias("feature_set"), gd.predict_sign(F.col(name), run.snapshots[10][0]).alias("prediction"))
+        for name, run in zip(names, runs)
+    ]
+    stacked = rows.select("label", F.explode(F.array(*cols)).alias("c")).select("c.feature_set", "label", "c.prediction")
+    return bm.areas(bm.confusion(stacked, ["feature_set"]), ["feature_set"])
 
 
 def category_bayes_report(spark: SparkSession, table_dir: str) -> DataFrame:

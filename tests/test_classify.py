@@ -186,3 +186,18 @@ def test_smoothing_sweep_matches_single_fits(spark, sf_mid):
 def test_one_hot_sums_to_one(spark, sf_mid):
     rows = plans.one_hot_category(spark, sf_mid).select(F.aggregate("features", F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert rows.filter(F.col("s") != 1.0).count() == 0
+
+
+def test_feature_sets_match_separate_fits(spark, sf_mid):
+    got = {r.feature_set: (r.pr, r.roc) for r in plans.feature_set_comparison(spark, sf_mid).collect()}
+    clean = plans.clean_features(spark, sf_mid)
+    sets = {
+        "raw": clean.select("label", "features"),
+        "standardized": plans.standardize_features(spark, sf_mid, with_category=False).select("label", "features"),
+        "standardized_with_category": plans.standardize_features(spark, sf_mid, with_category=True).select("label", "features"),
+    }
+    for name, rows in sets.items():
+        w, _ = gd.fit(rows, loss="logistic", step=1.0, steps=10)
+        preds = rows.select("label", gd.predict_sign(F.col("features"), w).alias("prediction"))
+        r = bm.areas(bm.confusion(preds)).collect()[0]
+        assert got[name] == pytest.approx((r.pr, r.roc), abs=1e-12)
