@@ -44,3 +44,16 @@ def test_resume_counts_once(spark, sf_mid, scratch):
     root = os.path.join(scratch, "topic")
     first = plans.consume_topic_records(spark, sf_mid, root=root).count()
     assert plans.consume_topic_records(spark, sf_mid, root=root).count() == first
+
+
+def test_streamed_records_equal_batch_records(spark, sf_mid, scratch):
+    from souk.plans import purchases
+    from souk.sources.tables import table_stream
+    from souk.streaming.landing import read_landed, run_landing
+    from souk.streaming.topics import purchase_record_stream
+
+    root = os.path.join(scratch, "records")
+    stream = table_stream(spark, sf_mid, "purchase_feed")
+    run_landing(stream, {"records": lambda b, _id: purchase_record_stream(b)}, root, os.path.join(root, "_ck"))
+    landed = read_landed(spark, root, "records")
+    assert sorted(landed.collect()) == sorted(purchases.publish_purchases_to_topic(spark, sf_mid).collect())
