@@ -24,17 +24,15 @@ def user_profile_report(users: DataFrame) -> DataFrame:
 def user_ratings(ratings: DataFrame, user_ids) -> DataFrame:
     """All rating rows of the listed users with each user's row count.
 
-    The id filter reaches the Parquet scan; the per-user count is a window
-    over the (small) filtered rows only.
+    The id filter reaches the Parquet scan. The counts come from a grouped
+    aggregate (partial counts per partition, so a very active user is not
+    gathered into one task) with one row per listed user, joined back.
     """
     ids = sorted({int(u) for u in user_ids})
-    rows = ratings.filter(F.col("user_id").isin(ids))
-    return rows.select(
-        "user_id",
-        "item_id",
-        "rating",
-        F.count(F.lit(1)).over(Window.partitionBy("user_id")).cast("bigint").alias("n_ratings"),
-    )
+    rows = ratings.filter(F.col("user_id").isin(ids)).select("user_id", "item_id", "rating")
+    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_ratings"))
+    # At most one row per listed user, so the broadcast is bounded by the id list.
+    return rows.join(F.broadcast(counts), "user_id").select("user_id", "item_id", "rating", "n_ratings")
 
 
 def items_per_user(ratings: DataFrame) -> DataFrame:

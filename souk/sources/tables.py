@@ -65,3 +65,13 @@ def table_stream(spark: SparkSession, table_dir: str, name: str, max_files_per_t
     if fs.getFileStatus(jvm_path).isDirectory():
         return with_utc_timestamps(reader.load(path))
     return with_utc_timestamps(reader.option("pathGlobFilter", f"{name}.parquet").load(table_dir))
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines from a socket source as a stream (``line`` column).
+
+    The socket source is for demonstrations: it keeps no offsets, so it
+    cannot replay after a failure; production feeds should come from files or
+    a broker topic.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load().withColumnRenamed("value", "line")

@@ -152,6 +152,18 @@ def test_incremental_ingest_cursor(spark, data_root, folder, scratch):
     assert again.count() == out.count()
 
 
+def test_split_runs_equal_one_run(spark, sf_mid, scratch):
+    payloads = spark.read.parquet(f"{sf_mid}/gps_payloads.parquet")
+    cut = payloads.orderBy("fetched_at", "payload_id").collect()[len(_expected_accepted(sf_mid)) // 2]["fetched_at"]
+    first_dir = os.path.join(scratch, "first")
+    payloads.filter(F.col("fetched_at") < F.lit(cut)).coalesce(1).write.parquet(os.path.join(first_dir, "gps_payloads.parquet"))
+    state = os.path.join(scratch, "state")
+    plans.incremental_gps_ingest(spark, first_dir, state)
+    both = plans.incremental_gps_ingest(spark, sf_mid, state)
+    single = plans.incremental_gps_ingest(spark, sf_mid, os.path.join(scratch, "single"))
+    assert sorted(both.collect()) == sorted(single.collect())
+
+
 def test_ranges_do_not_change_acceptance(spark, sf_mid):
     payloads = spark.read.parquet(f"{sf_mid}/gps_payloads.parquet").withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
     a = {r.payload_id for r in plans.accepted_payloads(payloads, n_ranges=1).collect()}
