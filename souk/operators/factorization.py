@@ -121,9 +121,15 @@ def _count_ahead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rel_scores = _scores(rel_vecs, u)
             block_ids = np.asarray(row.block_ids, dtype=np.int64)
             block_scores = _scores(np.vstack(row.block_vecs).astype(np.float64), u)
-            order = np.sort(block_scores)
-            greater = len(order) - np.searchsorted(order, rel_scores, side="right")
-            ties = np.array([int(np.sum((block_scores == s) & (block_ids < r))) for s, r in zip(rel_scores, rel_ids)], dtype=np.int64)
+            order = np.lexsort((block_ids, block_scores))
+            sorted_scores = block_scores[order]
+            sorted_ids = block_ids[order]
+            lo = np.searchsorted(sorted_scores, rel_scores, side="left")
+            hi = np.searchsorted(sorted_scores, rel_scores, side="right")
+            greater = len(sorted_scores) - hi
+            ties = np.zeros(len(rel_ids), dtype=np.int64)
+            for j in np.nonzero(hi > lo)[0]:
+                ties[j] = np.searchsorted(sorted_ids[lo[j]:hi[j]], rel_ids[j], side="left")
             out_u.extend([row.user_id] * len(rel_ids))
             out_i.extend(rel_ids.tolist())
             out_n.extend((greater + ties).tolist())

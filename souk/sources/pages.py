@@ -32,24 +32,24 @@ def raw_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def read_labeled_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a headerless file with their 1-based line numbers.
+    """Lines of headerless text files with their 1-based line numbers.
 
-    Numbers come from the file's own order (files by name, then position in
-    the file), computed without moving the lines to one task: each file split
-    is numbered locally and offset by the line counts of the splits before it.
+    Lines are numbered in file-name order, then by position in the file,
+    without moving all lines to one task: every file split (file name, block
+    start) counts its lines, a window over the (few) splits turns the counts
+    into offsets, and each split numbers its own lines from its offset.
     """
     lines = spark.read.text(path).select(
-        F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")
+        F.input_file_name().alias("_file"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
     )
-    part = F.spark_partition_id().alias("_part")
-    tagged = lines.select("*", part)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy("_pos"))
-    numbered = tagged.join(F.broadcast(offsets), "_part").select(
-        (F.coalesce(F.col("_off"), F.lit(0)) + local).cast("bigint").alias("line_no"), "line"
-    )
-    return numbered
+    splits = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_pos"))
+    return lines.join(F.broadcast(offsets), ["_file", "_block"]).select((F.col("_off") + local).cast("bigint").alias("line_no"), "line")
 
 
 def _clean(field: Column) -> Column:

@@ -46,3 +46,19 @@ def test_line_numbers_across_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(i, f"line {i}") for i in range(1, 501)]
+
+
+def test_line_numbers_follow_file_names(spark, scratch):
+    # made-up lines in three files of different sizes
+    path = os.path.join(scratch, "files")
+    os.makedirs(path)
+    sizes = {"a.txt": 3, "b.txt": 40, "c.txt": 7}
+    expected = []
+    for name, n in sorted(sizes.items()):
+        with open(os.path.join(path, name), "w") as fh:
+            for i in range(n):
+                fh.write(f"{name}:{i}\n")
+                expected.append(f"{name}:{i}")
+    got = [r.line for r in pages.read_labeled_text(spark, path).orderBy("line_no").collect()]
+    assert got == expected
+    assert [r.line_no for r in pages.read_labeled_text(spark, path).orderBy("line_no").collect()] == list(range(1, len(expected) + 1))
