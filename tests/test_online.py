@@ -114,3 +114,31 @@ def test_overflow_stays_nan_at_larger_scale(spark, data_root, scratch):
             assert r.mse == mse
         else:
             assert r.mse == pytest.approx(mse, rel=1e-9)
+
+
+def test_live_batches_match_numpy_and_replay(spark, sf_mid, scratch):
+    from souk.streaming.online import batch_step
+
+    lines = spark.read.parquet(f"{sf_mid}/regression_feed.parquet").select("line", "seq")
+    parts = [lines.filter(F.col("seq") % 3 == i).select("line") for i in range(3)]
+    root = os.path.join(scratch, "live")
+    step = batch_step(root, (0.01, 1.0))
+    for i, part in enumerate(parts):
+        step(part, i)
+    step(parts[1], 1)  # a replayed batch rewrites its own output
+    errors = {(r.batch, r.step_size): r for r in spark.read.parquet(os.path.join(root, "errors")).collect()}
+    valid = [r for r in plans.parse_regression_feed(spark, sf_mid).select("seq", "label", "features").collect()]
+    for s in (0.01, 1.0):
+        w = np.zeros(100)
+        for i in range(3):
+            rows = [r for r in valid if r.seq % 3 == i]
+            x = np.array([r.features for r in rows])
+            y = np.array([r.label for r in rows])
+            with np.errstate(all="ignore"):
+                resid = x @ w - y
+                mse = float(np.mean(resid * resid))
+                w = w - s * (x.T @ resid) / len(y)
+            got = errors[(i, s)]
+            assert got.rows == len(rows)
+            if math.isfinite(mse):
+                assert got.mse == pytest.approx(mse, rel=1e-9)
