@@ -67,6 +67,10 @@ def _restore_nans(df: DataFrame) -> DataFrame:
     )
 
 
+# Output rows are buffered and handed to Arrow in frames of about this many rows.
+OUTPUT_BATCH_ROWS = 20_000
+
+
 def interval_column(ts_col: str, width_seconds: int) -> F.Column:
     return F.floor(F.unix_micros(F.col(ts_col)) / (width_seconds * 1_000_000)).cast("bigint")
 
@@ -74,16 +78,19 @@ def interval_column(ts_col: str, width_seconds: int) -> F.Column:
 def _replay(starts: dict[float, list[float]], width: int, keep_predictions: bool):
     """The per-task replay over rows sorted by (interval, seq)."""
 
+    columns = [f.name for f in OUTPUT_SCHEMA.fields]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights = {s: np.array(w, dtype=np.float64) for s, w in starts.items()}
         pending: list[pd.DataFrame] = []
         current = None
+        out: list[tuple] = []
 
-        def flush(frame: pd.DataFrame) -> pd.DataFrame:
+        def flush(frame: pd.DataFrame) -> None:
             x = np.vstack(frame["features"].to_numpy()).astype(np.float64)
             y = frame["label"].to_numpy(dtype=np.float64)
             n = len(y)
-            out = []
+            interval = int(frame["interval"].iloc[0])
             with np.errstate(all="ignore"):
                 for s in sorted(weights):
                     w = weights[s]
@@ -91,7 +98,6 @@ def _replay(starts: dict[float, list[float]], width: int, keep_predictions: bool
                     mse = float(np.mean(resid * resid))
                     w = w - s * (x.T @ resid) / n
                     weights[s] = w
-                    interval = int(frame["interval"].iloc[0])
                     out.append(("weights", interval, s, n, mse, w.tolist(), None, None, None,
                                 math.isnan(mse), np.isnan(w).tolist(), None))
                     if keep_predictions:
@@ -99,19 +105,27 @@ def _replay(starts: dict[float, list[float]], width: int, keep_predictions: bool
                         for seq, lab, p in zip(frame["seq"].tolist(), y.tolist(), pred.tolist()):
                             out.append(("prediction", interval, s, None, None, None, int(seq), float(lab), float(p),
                                         None, None, math.isnan(p)))
-            return pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+
+        def drain() -> pd.DataFrame:
+            frame = pd.DataFrame(out, columns=columns)
+            out.clear()
+            return frame
 
         for batch in batches:
             if batch.empty:
                 continue
             for interval, group in batch.groupby("interval", sort=True):
                 if current is not None and interval != current:
-                    yield flush(pd.concat(pending))
+                    flush(pd.concat(pending) if len(pending) > 1 else pending[0])
                     pending = []
                 current = interval
                 pending.append(group)
+            if len(out) >= OUTPUT_BATCH_ROWS:
+                yield drain()
         if pending:
-            yield flush(pd.concat(pending))
+            flush(pd.concat(pending) if len(pending) > 1 else pending[0])
+        if out:
+            yield drain()
 
     return run
 
