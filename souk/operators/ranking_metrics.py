@@ -37,3 +37,24 @@ def average_precision(actual: DataFrame, ranks: DataFrame, k: int | None) -> Dat
     else:
         ap = F.when(F.col("n_distinct") == 0, F.lit(0.0)).otherwise(F.coalesce(F.col("s"), F.lit(0.0)) / F.col("n_distinct"))
     return joined.select("user_id", ap.cast("double").alias("ap"))
+
+
+def average_precisions(actual: DataFrame, ranks: DataFrame, k: int) -> DataFrame:
+    """user_id, ap_k (truncated rule at ``k``) and ap_full (standard rule) from one pass over the ranks.
+
+    A hit count at a rank counts relevant items at or before that rank, so it
+    is the same whether or not the list is cut at ``k``; both sums come from
+    the same window.
+    """
+    per_user = actual.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("item_id").alias("n_distinct")
+    )
+    hits = F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))
+    term = F.col("hits") / F.col("rank")
+    sums = ranks.withColumn("hits", hits).groupBy("user_id").agg(
+        F.sum(F.when(F.col("rank") <= k, term)).alias("s_k"), F.sum(term).alias("s_full")
+    )
+    joined = per_user.join(sums, "user_id", "left")
+    ap_k = F.when(F.col("n_rows") == 0, F.lit(1.0)).otherwise(F.coalesce(F.col("s_k"), F.lit(0.0)) / F.least(F.col("n_rows"), F.lit(k)))
+    ap_full = F.when(F.col("n_distinct") == 0, F.lit(0.0)).otherwise(F.coalesce(F.col("s_full"), F.lit(0.0)) / F.col("n_distinct"))
+    return joined.select("user_id", ap_k.cast("double").alias("ap_k"), ap_full.cast("double").alias("ap_full"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from souk.operators import factorization as fz
 from souk.operators import ratings as rops
-from souk.operators.ranking_metrics import average_precision
+from souk.operators.ranking_metrics import average_precision, average_precisions
 from souk.session import work_dir
 from souk.sources.movies import ratings_from_table, titles_from_table
 from souk.sources.tables import read_table
@@ -82,10 +82,8 @@ def recommendation_ranking_report(spark: SparkSession, table_dir: str, k: int =
     """users, MAP at k by the truncated rule and untruncated MAP over distinct relevant items."""
     rated = _rated(spark, table_dir).select("user_id", "item_id", "rating")
     model = fz.fit_als(rated)
-    ranks = fz.full_ranks(model, rated).cache()
-    actual = rated.select("user_id", "item_id")
-    at_k = average_precision(actual, ranks, k).withColumnRenamed("ap", "ap_k")
-    full = average_precision(actual, ranks, None).withColumnRenamed("ap", "ap_full")
-    return at_k.join(full, "user_id").agg(
+    ranks = fz.full_ranks(model, rated)
+    aps = average_precisions(rated.select("user_id", "item_id"), ranks, k)
+    return aps.agg(
         F.count(F.lit(1)).cast("bigint").alias("users"), F.avg("ap_k").alias("map_at_2000"), F.avg("ap_full").alias("mean_average_precision")
     )

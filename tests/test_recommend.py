@@ -109,3 +109,14 @@ def test_report_rows(spark, data_root):
             assert [r.rank for r in mine] == list(range(1, 11))
             if lst == "recommended":
                 assert all(a.value >= b.value - 1e-6 for a, b in zip(mine, mine[1:]))
+
+
+def test_both_precisions_in_one_pass(spark):
+    from souk.operators.ranking_metrics import average_precisions
+
+    actual = spark.createDataFrame([(1, 1), (1, 3), (1, 7), (1, 8), (2, 1), (2, 1), (3, 9)], "user_id bigint, item_id bigint")
+    ranks = spark.createDataFrame([(1, 1, 1), (1, 3, 3), (1, 7, 5), (2, 1, 1)], "user_id bigint, item_id bigint, rank bigint")
+    both = {r.user_id: (r.ap_k, r.ap_full) for r in average_precisions(actual, ranks, 3).collect()}
+    k = {r.user_id: r.ap for r in average_precision(actual, ranks, 3).collect()}
+    full = {r.user_id: r.ap for r in average_precision(actual, ranks, None).collect()}
+    assert both == {u: (k[u], full[u]) for u in k}
