@@ -9,6 +9,8 @@ tests.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -293,12 +295,24 @@ def area_under_pr(spark: SparkSession, table_dir: str, p0_is_one: bool = False)
     return bm.areas(_nb_single_row_counts(spark, table_dir), ["model"], p0_is_one).select("model", "pr", "roc")
 
 
+# Independent model fits are submitted from this many threads at once, so
+# their Spark jobs share the cluster instead of running one after another.
+FIT_PARALLELISM = 4
+
+
+def _fit_in_parallel(fits):
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        return list(pool.map(lambda f: f(), fits))
+
+
 def _four_model_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Training predictions of the four classifiers, tagged by model, in one DataFrame."""
     clean = _clean(spark, table_dir)
-    logistic = clf.fit_logistic(clean)
-    svm = clf.fit_svm(clean)
-    tree = clf.fit_tree(clean)
+    logistic, svm, tree = _fit_in_parallel([
+        lambda: clf.fit_logistic(clean),
+        lambda: clf.fit_svm(clean),
+        lambda: clf.fit_tree(clean),
+    ])
     clamped = feat.clamp_negatives(clean)
     parts = [
         clf.linear_predictions(logistic, clean).select(F.lit("logistic").alias("model"), "label", "prediction"),
@@ -395,9 +409,9 @@ def sweep_regularization(spark: SparkSession, table_dir: str, values=REGULARIZAT
 
 def sweep_tree_depth(spark: SparkSession, table_dir: str, values=DEPTH_VALUES) -> DataFrame:
     clean = _clean(spark, table_dir)
+    models = _fit_in_parallel([(lambda d=int(depth): clf.fit_tree(clean, max_depth=d)) for depth in values])
     out = None
-    for depth in values:
-        model = clf.fit_tree(clean, max_depth=int(depth))
+    for depth, model in zip(values, models):
         preds = clf.tree_predictions(model, clean).select(
             F.lit("max_depth").alias("parameter"), F.lit(float(depth)).alias("value"), "label", "prediction"
         )
