@@ -1,11 +1,9 @@
 """Batch movie jobs: profile, ratings and catalogue readers, per-user reports,
 and ranking metrics under the stand-in factors.
 
-Readers take the stored tables through the text formats they arrive in
-(headerless delimited profiles, tab-separated ratings, pipe-separated
-catalogue): the table is written out in that format under the job's work
-folder and read back by the text reader, so the reader is exercised on real
-files. The ``*_SQL`` constants state results in plain SQL for the tests.
+The text readers for profiles, ratings and the catalogue live in
+``souk.sources.movies``; the jobs here work on the stored tables. The
+``*_SQL`` constants state results in plain SQL for the tests.
 """
 
 from __future__ import annotations
@@ -15,16 +13,11 @@ from pyspark.sql import functions as F
 
 from souk.operators import ratings as ops
 from souk.operators import standin_ranking as standin
-from souk.session import work_dir
 from souk.sources import movies as src
 from souk.sources.tables import read_table
 
 DEFAULT_USERS = (789,)
 
-READ_USERS_SQL = """
-SELECT user_id, nullif(gender, '') AS gender, nullif(occupation, '') AS occupation, nullif(zip, '') AS zip
-FROM movie_users
-"""
 
 USER_PROFILE_REPORT_SQL = """
 SELECT count(*) AS users,
@@ -34,9 +27,7 @@ SELECT count(*) AS users,
 FROM movie_users
 """
 
-READ_RATINGS_SQL = "SELECT user_id, item_id, CAST(rating AS DOUBLE) AS rating FROM movie_ratings WHERE rating IS NOT NULL"
 
-READ_TITLES_SQL = "SELECT item_id, max(title) AS title FROM movie_titles GROUP BY item_id"
 
 USER_RATINGS_SQL = """
 SELECT user_id, item_id, CAST(rating AS DOUBLE) AS rating, count(*) OVER (PARTITION BY user_id) AS n_ratings
@@ -130,33 +121,10 @@ def _ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "movie_ratings")
 
 
-def read_users(spark: SparkSession, table_dir: str, sep: str = ",") -> DataFrame:
-    """Profiles through a headerless delimited file: user_id, gender, occupation, zip."""
-    path = work_dir(spark, "users_text")
-    src.write_delimited(read_table(spark, table_dir, "movie_users").select("user_id", "age", "gender", "occupation", "zip"), path, sep)
-    return src.read_users(spark, path, sep)
-
-
 def user_profile_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.user_profile_report(read_table(spark, table_dir, "movie_users"))
 
 
-def read_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Ratings through a tab-separated file (user, item, rating, epoch seconds)."""
-    path = work_dir(spark, "ratings_text")
-    table = _ratings(spark, table_dir).select("user_id", "item_id", "rating", F.unix_timestamp("rated_at").alias("ts"))
-    src.write_split_text(table, path, "\t")
-    return src.read_ratings(spark, path, "\t")
-
-
-def read_titles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Catalogue through a pipe-separated file: one title per item id."""
-    path = work_dir(spark, "titles_text")
-    table = read_table(spark, table_dir, "movie_titles").select("item_id", "title", "release_date")
-    src.write_split_text(table, path, "|")
-    return src.read_titles(spark, path, "|")
-
-
 def user_ratings(spark: SparkSession, table_dir: str, user_ids=DEFAULT_USERS) -> DataFrame:
     return ops.user_ratings(src.ratings_from_table(_ratings(spark, table_dir)), user_ids)
 

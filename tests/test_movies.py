@@ -10,10 +10,7 @@ from souk.plans import movies as plans
 from tests.compare import assert_same_rows
 
 SQL_CASES = [
-    (plans.read_users, plans.READ_USERS_SQL),
     (plans.user_profile_report, plans.USER_PROFILE_REPORT_SQL),
-    (plans.read_ratings, plans.READ_RATINGS_SQL),
-    (plans.read_titles, plans.READ_TITLES_SQL),
     (plans.user_ratings, plans.USER_RATINGS_SQL),
     (plans.items_per_user, plans.ITEMS_PER_USER_SQL),
     (plans.top_rated_items, plans.TOP_RATED_ITEMS_SQL),
@@ -47,3 +44,14 @@ def test_ranking_partition_independent(spark, sf_mid):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_text_readers_round_trip(spark, sf_mid, scratch):
+    from souk.sources import movies as src
+
+    ratings = spark.read.parquet(f"{sf_mid}/movie_ratings.parquet").select("user_id", "item_id", "rating")
+    path = os.path.join(scratch, "ratings_tsv")
+    src.write_split_text(ratings, path, "\t")
+    got = sorted(src.read_ratings(spark, path).collect())
+    expected = sorted((r.user_id, r.item_id, float(r.rating)) for r in ratings.filter("rating IS NOT NULL").collect())
+    assert [tuple(r) for r in got] == expected
