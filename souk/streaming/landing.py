@@ -35,10 +35,13 @@ def land_batch(outputs: dict[str, Callable[[DataFrame, int], DataFrame]], root:
         batch = batch.persist()
         try:
             for table, make in outputs.items():
-                writer = make(batch, batch_id).write.mode("overwrite")
-                if partition_by.get(table):
-                    writer = writer.partitionBy(*partition_by[table])
-                writer.parquet(batch_folder(root, table, batch_id))
+                out = make(batch, batch_id)
+                cols = partition_by.get(table)
+                if cols:
+                    # One file per partition value per batch instead of one per task and value.
+                    out.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(batch_folder(root, table, batch_id))
+                else:
+                    out.write.mode("overwrite").parquet(batch_folder(root, table, batch_id))
         finally:
             batch.unpersist()
 
