@@ -39,13 +39,21 @@ def check_id_range(ratings: DataFrame) -> None:
             raise ValueError("ALS needs user and item ids within the 32-bit integer range")
 
 
-def fit_als(ratings: DataFrame, rank: int = 50, max_iter: int = 10, reg: float = 0.01, seed: int = 42) -> ALSModel:
-    """Explicit-feedback ALS on (user_id, item_id, rating); every row is an observation."""
+def fit_als(ratings: DataFrame, rank: int = 50, max_iter: int = 10, reg: float = 0.01, seed: int = 42,
+            blocks: int | None = None) -> ALSModel:
+    """Explicit-feedback ALS on (user_id, item_id, rating); every row is an observation.
+
+    ``blocks`` sets the number of user and item blocks; by default it follows
+    the cluster's parallelism (at least ALS's usual 10), so each block's
+    factor solve stays a task-sized piece of work as the cluster grows.
+    """
     check_id_range(ratings)
     data = ratings.select(F.col("user_id").cast("int").alias("user_id"), F.col("item_id").cast("int").alias("item_id"), "rating")
+    n_blocks = blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="item_id", ratingCol="rating",
         implicitPrefs=False, nonnegative=False, coldStartStrategy="drop", seed=seed,
+        numUserBlocks=n_blocks, numItemBlocks=n_blocks,
     )
     return als.fit(data)
 
