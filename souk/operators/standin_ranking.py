@@ -103,10 +103,12 @@ def ahead_by_score(pairs: DataFrame) -> DataFrame:
 def class_top_k(pairs: DataFrame, classes: DataFrame, k: int) -> DataFrame:
     """Per user class: rank, item_id and score of the first k items."""
     reach = ahead_by_score(pairs).filter(F.col("ahead") < k).select(*USER_KEYS, "score")
+    # At most 7429 classes with at most k ids each: a bounded broadcast.
+    heads = classes.select(*ITEM_KEYS, F.slice("ids", 1, k).alias("head"))
     candidates = (
         pairs.join(reach, USER_KEYS + ["score"], "left_semi")
-        .join(F.broadcast(classes.select(*ITEM_KEYS, "ids")), ITEM_KEYS)
-        .select(*USER_KEYS, "score", F.explode(F.slice("ids", 1, k)).alias("item_id"))
+        .join(F.broadcast(heads), ITEM_KEYS)
+        .select(*USER_KEYS, "score", F.explode("head").alias("item_id"))
     )
     order = Window.partitionBy(*USER_KEYS).orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (
@@ -162,7 +164,9 @@ def relevant_ranks(ratings: DataFrame, items: DataFrame) -> DataFrame:
         .withColumn("score", _class_score())
         .drop(*ITEM_KEYS)
     )
-    tie_classes = pairs.select(*USER_KEYS, "score", *ITEM_KEYS).join(F.broadcast(classes.select(*ITEM_KEYS, "ids")), ITEM_KEYS)
+    # The id lists together hold the whole catalogue, so Spark's size check
+    # decides whether this side is broadcast.
+    tie_classes = pairs.select(*USER_KEYS, "score", *ITEM_KEYS).join(classes.select(*ITEM_KEYS, "ids"), ITEM_KEYS)
     tied_ahead = F.sum(F.size(F.filter("ids", lambda x: x < F.col("item_id"))))
     return (
         rel.join(ahead, USER_KEYS + ["score"])

@@ -49,6 +49,7 @@ def read_labeled_text(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_pos"))
+    # One row per file split: a broadcast bounded by the number of splits.
     return lines.join(F.broadcast(offsets), ["_file", "_block"]).select((F.col("_off") + local).cast("bigint").alias("line_no"), "line")
 
 
