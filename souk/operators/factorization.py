@@ -8,10 +8,10 @@ score users against items block by block and keep a bounded top-k per user).
 
 The full ranking used by the ranking metrics needs, for every rated
 (user, item) pair, the item's position among *all* items. Rather than
-materialising users x items rows, user rows are paired with item *blocks*
-(each block a bounded array of item factors) and a vectorised pandas step
-counts, per block, the items that score above each of the user's rated
-items. Only one row per rated pair leaves that step.
+materialising users x items rows, user *blocks* are paired with item
+*blocks* (each a bounded array of factors) and a vectorised pandas step
+counts, per block pair, the items that score above each user's rated items.
+Only one row per rated pair leaves that step.
 """
 
 from __future__ import annotations
@@ -120,47 +120,57 @@ def _scores(matrix: np.ndarray, vec: np.ndarray) -> np.ndarray:
 
 
 def _count_ahead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per (user block, item block) row: items of the block ahead of each user's rated items."""
     for batch in batches:
         out_u, out_i, out_n = [], [], []
         for row in batch.itertuples(index=False):
-            u = np.asarray(row.u, dtype=np.float64)
-            rel_ids = np.asarray(row.rel_ids, dtype=np.int64)
-            rel_vecs = np.vstack(row.rel_vecs).astype(np.float64) if len(row.rel_vecs) else np.zeros((0, len(u)))
-            rel_scores = _scores(rel_vecs, u)
             block_ids = np.asarray(row.block_ids, dtype=np.int64)
-            block_scores = _scores(np.vstack(row.block_vecs).astype(np.float64), u)
-            order = np.lexsort((block_ids, block_scores))
-            sorted_scores = block_scores[order]
-            sorted_ids = block_ids[order]
-            lo = np.searchsorted(sorted_scores, rel_scores, side="left")
-            hi = np.searchsorted(sorted_scores, rel_scores, side="right")
-            greater = len(sorted_scores) - hi
-            ties = np.zeros(len(rel_ids), dtype=np.int64)
-            for j in np.nonzero(hi > lo)[0]:
-                ties[j] = np.searchsorted(sorted_ids[lo[j]:hi[j]], rel_ids[j], side="left")
-            out_u.extend([row.user_id] * len(rel_ids))
-            out_i.extend(rel_ids.tolist())
-            out_n.extend((greater + ties).tolist())
+            block = np.vstack(row.block_vecs).astype(np.float64)
+            for user in row.users:
+                u = np.asarray(user["u"], dtype=np.float64)
+                rel_ids = np.asarray(user["rel_ids"], dtype=np.int64)
+                if len(rel_ids) == 0:
+                    continue
+                rel_scores = _scores(np.vstack(user["rel_vecs"]).astype(np.float64), u)
+                block_scores = _scores(block, u)
+                order = np.lexsort((block_ids, block_scores))
+                sorted_scores = block_scores[order]
+                sorted_ids = block_ids[order]
+                lo = np.searchsorted(sorted_scores, rel_scores, side="left")
+                hi = np.searchsorted(sorted_scores, rel_scores, side="right")
+                ahead = len(sorted_scores) - hi
+                for j in np.nonzero(hi > lo)[0]:
+                    ahead[j] += np.searchsorted(sorted_ids[lo[j]:hi[j]], rel_ids[j], side="left")
+                out_u.extend([user["user_id"]] * len(rel_ids))
+                out_i.extend(rel_ids.tolist())
+                out_n.extend(ahead.tolist())
         yield pd.DataFrame({"user_id": out_u, "item_id": out_i, "ahead": out_n})
 
 
-def full_ranks(model: ALSModel, relevant: DataFrame, block_size: int = 4096) -> DataFrame:
+def full_ranks(model: ALSModel, relevant: DataFrame, item_block_size: int = 4096, user_block_size: int = 1024) -> DataFrame:
     """user_id, item_id, rank of each distinct rated pair in the user's ranking of all items.
 
-    Items are ordered by score descending, then item id ascending. Items are
-    grouped into blocks of at most ``block_size``; each user row is paired
-    with every block (rows = users x blocks, each carrying one bounded block)
-    and the per-block counts of items ahead are summed.
+    Items are ordered by score descending, then item id ascending. Users and
+    items are both grouped into blocks (users with their rated items), and
+    every user block meets every item block once: the rows are
+    (user blocks x item blocks), each holding two bounded blocks, as in
+    ALS's own blocked top-k. The per-block counts of items ahead are summed.
     """
     items = model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
     n_items = items.count()
-    n_blocks = max(1, -(-n_items // block_size))
-    blocks = items.groupBy((F.col("item_id") % n_blocks).alias("block")).agg(
+    n_item_blocks = max(1, -(-n_items // item_block_size))
+    item_blocks = items.groupBy((F.col("item_id") % n_item_blocks).alias("item_block")).agg(
         F.collect_list("item_id").alias("block_ids"), F.collect_list("features").alias("block_vecs")
     )
     users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").alias("u"))
     rel = relevant.select("user_id", "item_id").distinct().join(items, "item_id")
     per_user = rel.groupBy("user_id").agg(F.collect_list("item_id").alias("rel_ids"), F.collect_list("features").alias("rel_vecs"))
-    paired = users.join(per_user, "user_id").crossJoin(blocks)
+    with_rel = users.join(per_user, "user_id")
+    n_users = with_rel.count()
+    n_user_blocks = max(1, -(-n_users // user_block_size))
+    user_blocks = with_rel.groupBy((F.xxhash64("user_id") % n_user_blocks).alias("user_block")).agg(
+        F.collect_list(F.struct("user_id", "u", "rel_ids", "rel_vecs")).alias("users")
+    )
+    paired = user_blocks.crossJoin(item_blocks)
     counted = paired.mapInPandas(_count_ahead, RANK_SCHEMA)
     return counted.groupBy("user_id", "item_id").agg((F.sum("ahead") + 1).cast("bigint").alias("rank"))

@@ -67,7 +67,7 @@ def test_top_k_is_a_top_k(spark, model):
 
 
 def test_full_ranks_match_brute_force(spark, rated, model):
-    ranks = {(r.user_id, r.item_id): r.rank for r in fz.full_ranks(model, rated, block_size=64).collect()}
+    ranks = {(r.user_id, r.item_id): r.rank for r in fz.full_ranks(model, rated, item_block_size=64, user_block_size=16).collect()}
     users = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
     item_rows = sorted((r.id, r.features) for r in model.itemFactors.collect())
     ids = np.array([i for i, _ in item_rows])
