@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 TABLE = 1 << 17
 
 # Texts per language that the model is fitted on, about; the choice is by hash.
-TRAINING_TEXTS = 300
+TRAINING_TEXTS = 250
 
 
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,32 +97,41 @@ class LanguageField:
         pairs = (forward[:, :-1, :, None] * matrices * backward[:, :, None, :]).reshape(-1, k, k)[:n][~first]
         return both / both.sum(axis=1, keepdims=True), (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
-    def fit(self, pieces: list[tuple[str, str]], rounds: int = 12, rate: float = 0.5) -> None:
-        """Learn from (text, language) pieces, read one after another as code-switched text."""
-        code = {language: k for k, language in enumerate(self.languages)}
+    def fit(self, pieces: list[tuple[str, str]], rounds: int = 4, rate: float = 0.5, group_chars: int = 250_000) -> None:
+        """Learn from (text, language) pieces, read one after another as code-switched text.
+
+        The weights move after every group of pieces, which also bounds the
+        memory that fitting takes.
+        """
+        groups = np.cumsum([len(text) for text, _ in pieces]) // group_chars
+        squares, square_moves = np.full(self.weights.shape, 1e-3, np.float32), np.full(self.transitions.shape, 1e-3)
+        for _ in range(rounds):
+            for group in np.unique(groups):
+                chosen = [pieces[k] for k in np.flatnonzero(groups == group)]
+                self._learn(chosen, rate, squares, square_moves)
+
+    def _learn(self, pieces: list[tuple[str, str]], rate: float, squares: np.ndarray, square_moves: np.ndarray) -> None:
+        """One gradient step; the squares of all gradients so far set its size."""
         words = Words(pa.array([text for text, _ in pieces], pa.string()))
         if not len(words.starts):
             return
-        truth = np.repeat([code[language] for _, language in pieces], np.diff(np.concatenate(([0], words.text_ends))))
-        features = word_features(words)
+        truth = np.repeat([self.languages.index(language) for _, language in pieces], np.diff(np.concatenate(([0], words.text_ends))))
+        fixed, grams, of_word = features = word_features(words)
         first = np.zeros(len(truth), bool)
         first[0] = True
-        observed = np.zeros_like(self.transitions, dtype=float)
+        observed = np.zeros(self.transitions.shape)
         np.add.at(observed, (truth[:-1], truth[1:]), 1)
-        squares, square_moves = np.full(self.weights.shape, 1e-3), np.full(self.transitions.shape, 1e-3)
-        fixed, grams, of_word = features
-        for _ in range(rounds):
-            likely, moves = self.marginals(self.scores(features), first)
-            for k in range(len(self.languages)):
-                error = (truth == k) - likely[:, k]
-                gradient = np.bincount(grams, error[of_word], TABLE)
-                for column in fixed.T:
-                    gradient += np.bincount(column, error, TABLE)
-                squares[:, k] += gradient**2
-                self.weights[:, k] += rate * gradient / np.sqrt(squares[:, k])
-            change = observed - moves
-            square_moves += change**2
-            self.transitions += rate * change / np.sqrt(square_moves)
+        likely, moves = self.marginals(self.scores(features), first)
+        for k in range(len(self.languages)):
+            error = (truth == k) - likely[:, k]
+            gradient = np.bincount(grams, error[of_word], TABLE)
+            for column in fixed.T:
+                gradient += np.bincount(column, error, TABLE)
+            squares[:, k] += gradient**2
+            self.weights[:, k] += rate * gradient / np.sqrt(squares[:, k])
+        change = observed - moves
+        square_moves += change**2
+        self.transitions += rate * change / np.sqrt(square_moves)
 
     def text_shares(self, texts: pa.Array) -> np.ndarray:
         """Each text's share of every language over its words; zeros without words."""
