@@ -37,7 +37,7 @@ ID = struct.Struct("<I")
 BYTES = [bytes([k]) for k in range(256)] + [b""]
 
 # Characters of pieces that a worker remembers before it starts afresh.
-MEMORY_BYTES = 8_000_000
+MEMORY_BYTES = 4_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

@@ -177,7 +177,7 @@ def predict_language(docs: DataFrame, field: LanguageField, keep: str = "doc_id"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.value.languages, UNDETERMINED], dtype=object)
         for batch in batches:
-            for part in slices(batch, limit=1_000_000):
+            for part in slices(batch, limit=250_000):
                 shares = model.value.text_shares(part.column("text"))
                 known = np.array(part.column("has_letter").to_pylist(), bool) & (shares.sum(axis=1) > 0)
                 best = np.where(known, shares.argmax(axis=1) if shares.shape[1] else 0, -1)

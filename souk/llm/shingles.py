@@ -40,7 +40,7 @@ def mix(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> SHIFT)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with about ``limit`` bytes of text each.
 
     A single longer text makes a part of its own.
