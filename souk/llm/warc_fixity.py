@@ -94,9 +94,9 @@ def _ranges(nodes: DataFrame, order: str, width: int) -> DataFrame:
 def merkle_levels(records: DataFrame) -> list[DataFrame]:
     """Range hashes from the narrowest ranges up to one root per file."""
     last = records.agg(F.max("offset")).first()[0] or 0
-    levels, count = [_ranges(records, "offset", RANGE)], last // RANGE + 1
+    levels, count = [saved(_ranges(records, "offset", RANGE))], last // RANGE + 1
     while count > 1:
-        levels.append(_ranges(levels[-1], "node", FANOUT))
+        levels.append(saved(_ranges(levels[-1], "node", FANOUT)))
         count = -(-count // FANOUT)
     return levels
 
@@ -121,7 +121,7 @@ def compare_replicas(one: DataFrame, other: DataFrame) -> DataFrame:
     trees = [merkle_levels(one), merkle_levels(other)]
     while len(trees[0]) != len(trees[1]):  # a longer file has a higher tree
         shorter = min(trees, key=len)
-        shorter.append(_ranges(shorter[-1], "node", FANOUT))
+        shorter.append(saved(_ranges(shorter[-1], "node", FANOUT)))
     bad = None
     for level in range(len(trees[0]) - 1, -1, -1):
         sides = [tree[level] for tree in trees]
