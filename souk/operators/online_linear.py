@@ -22,6 +22,7 @@ chunk, so a chunk that is replayed overwrites its own output.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from souk.session import has_files
+
 OUTPUT_SCHEMA = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -154,12 +157,10 @@ def fit_and_score(spark: SparkSession, rows: DataFrame, step_sizes: list[float],
 
     ``rows`` has ``seq``, ``interval``, ``label`` and ``features``.
     """
+    work = f"{work}/{uuid.uuid4().hex}"  # nothing of an earlier run is read again
     staged = f"{work}/chunks"
     chunk_rows(rows.select("seq", "interval", "label", "features"), rows_per_chunk).write.mode("overwrite").partitionBy("chunk").parquet(staged)
-    try:
-        chunks = sorted(r["chunk"] for r in spark.read.parquet(staged).select("chunk").distinct().collect())
-    except Exception:
-        chunks = []
+    chunks = sorted(r["chunk"] for r in spark.read.parquet(staged).select("chunk").distinct().collect()) if has_files(spark, staged) else []
     if not chunks:
         return _restore_nans(spark.createDataFrame([], OUTPUT_SCHEMA))
     starts = {float(s): [0.0] * n_features for s in step_sizes}

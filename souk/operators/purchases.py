@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-REVENUE_TYPE = T.DecimalType(22, 2)
+REVENUE_TYPE = T.DecimalType(38, 2)
 
 # Lowest two bits of grouping_id() over (*by, "product", "buyer"): a set that groups by product
 # aggregates buyer away (bit 0 set); a set that groups by buyer sets bit 1.

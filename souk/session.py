@@ -9,7 +9,6 @@ a fresh folder is created when the setting is missing.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,6 +83,18 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a data file at any depth; hidden and marker files do not count.
+
+    Only a missing folder counts as absent. Any other trouble with the storage
+    is raised, so that it is never taken for a first run.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return False
+    files = fs.listFiles(folder, True)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False

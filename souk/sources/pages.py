@@ -18,7 +18,6 @@ from souk.functions.text import split_all
 
 N_FIELDS = 27
 FIRST_FEATURE = 4
-N_FEATURES = 22
 CATEGORY_FIELD = 3
 
 # A feature value: ``?`` or a plain decimal number (optional minus, digits, optional fraction).
@@ -49,8 +48,7 @@ def read_labeled_text(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_pos"))
-    # One row per file split: a broadcast bounded by the number of splits.
-    return lines.join(F.broadcast(offsets), ["_file", "_block"]).select((F.col("_off") + local).cast("bigint").alias("line_no"), "line")
+    return lines.join(offsets, ["_file", "_block"]).select((F.col("_off") + local).cast("bigint").alias("line_no"), "line")
 
 
 def _clean(field: Column) -> Column:
@@ -60,7 +58,7 @@ def _clean(field: Column) -> Column:
 def tag_labeled_lines(lines: DataFrame, n_fields: int = N_FIELDS, line_col: str = "line") -> DataFrame:
     """line_no, category, label, features, valid and reason for every line."""
     fields = F.transform(split_all(F.col(line_col), "\t"), _clean)
-    feats = F.slice(fields, FIRST_FEATURE + 1, N_FEATURES)
+    feats = F.slice(fields, FIRST_FEATURE + 1, n_fields - FIRST_FEATURE - 1)
     label_text = F.element_at(fields, -1)
     width_ok = F.size(fields) == n_fields
     feats_ok = F.forall(feats, lambda x: x.rlike(FEATURE_PATTERN))

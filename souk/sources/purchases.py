@@ -20,11 +20,11 @@ PURCHASE_SCHEMA = T.StructType(
     [
         T.StructField("buyer", T.StringType()),
         T.StructField("product", T.StringType()),
-        T.StructField("price", T.DecimalType(12, 2)),
+        T.StructField("price", T.DecimalType(28, 2)),
     ]
 )
 
-PRICE_TYPE = T.DecimalType(12, 2)
+PRICE_TYPE = T.DecimalType(28, 2)
 
 
 def _split_fields(line: Column) -> list[Column]:
@@ -38,14 +38,12 @@ def _split_fields(line: Column) -> list[Column]:
 
 
 def _valid(line: Column) -> Column:
-    price = F.col("_t").try_cast(PRICE_TYPE)
     return (
         line.isNotNull()
         & (F.col("_nf") == 3)
         & (F.length("_b") > 0)
         & (F.length("_p") > 0)
         & F.coalesce(is_money(F.col("_t")), F.lit(False))
-        & price.isNotNull()
     )
 
 
@@ -96,7 +94,7 @@ def read_purchase_text(spark: SparkSession, path: str) -> DataFrame:
 
     The lines are read whole (no CSV quoting, so a ``"`` is ordinary text)
     and split by the same parser as tables and streams, giving the declared
-    ``buyer string, product string, price decimal(12,2)`` schema plus a
+    ``buyer string, product string, price decimal(28,2)`` schema plus a
     ``valid`` flag and the raw ``line``.
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")

@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from souk.session import has_files
+
 
 def batch_folder(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/batch_id={batch_id}"
@@ -72,11 +74,6 @@ def run_landing(stream: DataFrame, outputs: dict[str, Callable[[DataFrame, int],
 def read_landed(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
     """A landed table without its ``batch_id`` column; empty when no batch has been written."""
     path = f"{root.rstrip('/')}/{table}"
-    reader = spark.read
-    try:
-        df = reader.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not has_files(spark, path):
         return spark.createDataFrame([], schema)
-    return df.drop("batch_id")
+    return spark.read.parquet(path).drop("batch_id")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from souk.operators.linear_gd import dot
+from souk.session import has_files
 from souk.sources.regression import N_FEATURES, invalid_regression_lines, parse_regression_lines
 from souk.sources.tables import socket_lines
 
@@ -32,11 +33,10 @@ DEFAULT_STEPS = (0.01, 1.0)
 def _previous_weights(spark: SparkSession, root: str, batch_id: int, steps, n_features: int) -> dict[float, list[float]]:
     """Weights stored by the newest batch before ``batch_id`` (zeros if none)."""
     weights = {float(s): [0.0] * n_features for s in steps}
-    try:
-        stored = spark.read.parquet(f"{root}/weights").filter(F.col("batch_id") < batch_id)
-        latest = stored.groupBy("step_size").agg(F.max_by("weights", "batch_id").alias("w")).collect()
-    except Exception:
+    if not has_files(spark, f"{root}/weights"):
         return weights
+    stored = spark.read.parquet(f"{root}/weights").filter(F.col("batch_id") < batch_id)
+    latest = stored.groupBy("step_size").agg(F.max_by("weights", "batch_id").alias("w")).collect()
     for r in latest:
         weights[float(r["step_size"])] = [float(v) for v in r["w"]]
     return weights

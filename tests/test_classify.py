@@ -201,3 +201,10 @@ def test_feature_sets_match_separate_fits(spark, sf_mid):
         preds = rows.select("label", gd.predict_sign(F.col("features"), w).alias("prediction"))
         r = bm.areas(bm.confusion(preds)).collect()[0]
         assert got[name] == pytest.approx((r.pr, r.roc), abs=1e-12)
+
+
+@pytest.mark.parametrize("width", [8, 29])
+def test_number_of_features_follows_the_width(spark, width):
+    line = "\t".join(["u", "1", "text", "news", *[str(k) for k in range(width - 5)], "1"])
+    row = pages.clean_lines(spark.createDataFrame([(1, line)], "line_no long, line string"), width).first()
+    assert (row.label, row.features) == (1.0, [float(k) for k in range(width - 5)])
