@@ -36,7 +36,7 @@ BANDS, ROWS = 32, 5
 MULTIPLIERS, OFFSETS = (np.random.default_rng(5).integers(0, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1))
 
 # Members of a bucket that one task compares with each other at a time.
-BLOCK = 500
+BLOCK = 2000
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -75,13 +75,13 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Signature and whole shingle set of the documents named in ``ids``."""
+    """Signature (16 bits of each minimum) and whole shingle set of the documents named in ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(part.column("text"), words)
-                arrays = [part.column("doc_id"), pa.array((minima(s).tobytes() for s in sets), pa.binary()), pa.array((s.tobytes() for s in sets), pa.binary())]
+                arrays = [part.column("doc_id"), pa.array((minima(s).astype(np.uint16).tobytes() for s in sets), pa.binary()), pa.array((s.tobytes() for s in sets), pa.binary())]
                 yield pa.RecordBatch.from_arrays(arrays, ["id", "signature", "shingles"])
 
     return docs.join(ids, docs["doc_id"] == ids["id"], "left_semi").mapInArrow(run, "id long, signature binary, shingles binary")
@@ -113,7 +113,7 @@ def _links_with_least(members: DataFrame, sets: DataFrame, percent: int) -> Data
             columns = batch.to_pydict()
             keep = []
             for sa, sb, a, b in zip(columns["sa"], columns["sb"], columns["xa"], columns["xb"], strict=True):
-                agreeing = (np.frombuffer(sa, np.uint32) == np.frombuffer(sb, np.uint32)).sum()
+                agreeing = (np.frombuffer(sa, np.uint16) == np.frombuffer(sb, np.uint16)).sum()
                 keep.append(bool(_worth_comparing(agreeing, percent)) and bool(_similar(np.frombuffer(a, np.uint64), [np.frombuffer(b, np.uint64)], percent)[0]))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -127,7 +127,7 @@ def _links_between_components(members: DataFrame, components: DataFrame, sets: D
     """Links inside buckets between members of different components."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), -1)
+        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(len(rows), -1)
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
         ids, components, asks = rows["id"].to_numpy(), rows["component"].to_numpy(), rows["asks"].to_numpy()
         band = int(rows["band"].iloc[0])
