@@ -131,7 +131,7 @@ def test_language_and_quality_are_learned(spark):
     assert {r.doc_id: r.lang_pred for r in rows} == {**{k: lang for k, _, lang in made}, 900: "und", 901: "und"}
     styled = [(k, text if k % 2 else text.upper().replace(" ", "!! "), k % 2) for k, text, _ in made]
     docs = spark.createDataFrame([*styled, (900, None, None), (901, "", 1)], "doc_id long, text string, quality int")
-    rows = score_quality(docs, train_quality_ranking(docs.filter("doc_id < 60"))).collect()
+    rows = score_quality(docs, train_quality_ranking(docs, docs.filter("doc_id < 60"))).collect()
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in rows) and len(rows) == 122
     assert all(r.predicted == r.doc_id % 2 for r in rows if r.doc_id < 900)
 
