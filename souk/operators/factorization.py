@@ -1,8 +1,8 @@
 """Matrix factorization (explicit ALS) and rankings from fitted factors.
 
-``pyspark.ml``'s ALS needs 32-bit ids; the 64-bit ids are range-checked in
-one aggregate and cast, and cast back on output. Everything the jobs ask for
-is built from ALS's own outputs: factor tables, ``transform`` for pairs, and
+``pyspark.ml``'s ALS needs 32-bit ids, so the distinct users and items are
+numbered from 0, and the real 64-bit ids are joined back on output. Everything
+the jobs ask for is built from ALS's own outputs: factor tables, ``transform`` for pairs, and
 ``recommendForAllUsers`` / ``recommendForUserSubset`` for top-k lists (which
 score users against items block by block and keep a bounded top-k per user).
 
@@ -17,84 +17,105 @@ Only one row per rated pair leaves that step.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INT_MAX = 2**31 - 1
+from souk.session import checkpoint_root
 
 
-def check_id_range(ratings: DataFrame) -> None:
-    """Fail clearly if an id does not fit ALS's 32-bit id columns."""
-    r = ratings.agg(
-        F.min("user_id").alias("u0"), F.max("user_id").alias("u1"), F.min("item_id").alias("i0"), F.max("item_id").alias("i1")
-    ).collect()[0]
-    for v in r:
-        if v is not None and not (-INT_MAX - 1 <= v <= INT_MAX):
-            raise ValueError("ALS needs user and item ids within the 32-bit integer range")
+@dataclass
+class RatingFactors:
+    """A fitted model with the numbers it knows users and items by."""
+
+    model: ALSModel
+    users: DataFrame  # user_id, user
+    items: DataFrame  # item_id, item
+
+    def user_factors(self) -> DataFrame:
+        """user_id and features."""
+        return self.users.join(self.model.userFactors.withColumnRenamed("id", "user"), "user").select("user_id", "features")
+
+    def item_factors(self) -> DataFrame:
+        """item_id and features."""
+        return self.items.join(self.model.itemFactors.withColumnRenamed("id", "item"), "item").select("item_id", "features")
+
+
+def number_ids(rows: DataFrame, id_col: str, number_col: str) -> DataFrame:
+    """Each distinct non-null id (as bigint) with an int number from 0 on, in id order.
+
+    The ids are cut into ranges that are numbered side by side; the sizes of
+    the earlier ranges, one figure per range, give each range its start. The
+    checkpoint fixes the ranges, so a rerun task gives the same numbers.
+    """
+    checkpoint_root(rows.sparkSession)
+    ids = rows.select(F.col(id_col).cast("bigint").alias(id_col)).filter(F.col(id_col).isNotNull()).distinct()
+    ranged = ids.repartitionByRange(id_col).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(id_col)) - 1
+    return ranged.withColumn("_place", place).join(starts, "_range").select(id_col, (F.col("_start") + F.col("_place")).cast("int").alias(number_col)).checkpoint()
 
 
 def fit_als(ratings: DataFrame, rank: int = 50, max_iter: int = 10, reg: float = 0.01, seed: int = 42,
-            blocks: int | None = None) -> ALSModel:
+            blocks: int | None = None) -> RatingFactors:
     """Explicit-feedback ALS on (user_id, item_id, rating); every row is an observation.
 
     ``blocks`` sets the number of user and item blocks; by default it follows
     the cluster's parallelism (at least ALS's usual 10), so each block's
     factor solve stays a task-sized piece of work as the cluster grows.
     """
-    check_id_range(ratings)
-    data = ratings.select(F.col("user_id").cast("int").alias("user_id"), F.col("item_id").cast("int").alias("item_id"), "rating")
+    users, items = number_ids(ratings, "user_id", "user"), number_ids(ratings, "item_id", "item")
+    data = ratings.join(users, "user_id").join(items, "item_id").select("user", "item", "rating")
     n_blocks = blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
-        rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="item_id", ratingCol="rating",
+        rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
         implicitPrefs=False, nonnegative=False, coldStartStrategy="drop", seed=seed,
         numUserBlocks=n_blocks, numItemBlocks=n_blocks,
     )
-    return als.fit(data)
+    return RatingFactors(als.fit(data), users, items)
 
 
-def factor_table(model: ALSModel) -> DataFrame:
+def factor_table(factors: RatingFactors) -> DataFrame:
     """kind ('user' or 'item'), id (bigint) and features (array<float>)."""
-    users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
-    items = model.itemFactors.select(F.lit("item").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
+    users = factors.user_factors().select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features")
+    items = factors.item_factors().select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "features")
     return users.unionByName(items)
 
 
-def predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def squared_errors(factors: RatingFactors, ratings: DataFrame) -> DataFrame:
+    """Each rating row with its prediction (rows of unknown users or items are dropped)."""
+    known = ratings.select("user_id", "item_id", "rating").join(factors.users, "user_id").join(factors.items, "item_id")
+    return factors.model.transform(known).select("user_id", "item_id", "rating", F.col("prediction").cast("double").alias("prediction"))
+
+
+def predict_pairs(factors: RatingFactors, pairs: DataFrame) -> DataFrame:
     """user_id, item_id, prediction for pairs whose user and item are both known (others dropped)."""
-    keyed = pairs.select(F.col("user_id").cast("int").alias("user_id"), F.col("item_id").cast("int").alias("item_id"))
-    out = model.transform(keyed)
-    return out.select(F.col("user_id").cast("bigint"), F.col("item_id").cast("bigint"), F.col("prediction").cast("double"))
+    unrated = pairs.select(F.col("user_id").cast("bigint").alias("user_id"), F.col("item_id").cast("bigint").alias("item_id"), F.lit(None).cast("double").alias("rating"))
+    return squared_errors(factors, unrated).drop("rating")
 
 
-def _explode_recs(recs: DataFrame) -> DataFrame:
-    return recs.select("user_id", F.posexplode("recommendations").alias("pos", "rec")).select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.item_id").cast("bigint").alias("item_id"),
-        F.col("rec.rating").cast("double").alias("score"),
+def _explode_recs(factors: RatingFactors, recs: DataFrame) -> DataFrame:
+    ranked = recs.select("user", F.posexplode("recommendations").alias("pos", "rec")).select("user", "pos", "rec.item", "rec.rating")
+    return ranked.join(factors.users, "user").join(factors.items, "item").select(
+        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), "item_id", F.col("rating").cast("double").alias("score")
     )
 
 
-def recommend_all(model: ALSModel, k: int = 10) -> DataFrame:
+def recommend_all(factors: RatingFactors, k: int = 10) -> DataFrame:
     """user_id, rank, item_id, score: every user's k best-scored items."""
-    return _explode_recs(model.recommendForAllUsers(k))
+    return _explode_recs(factors, factors.model.recommendForAllUsers(k))
 
 
-def recommend_for(model: ALSModel, users: DataFrame, k: int = 10) -> DataFrame:
-    keyed = users.select(F.col("user_id").cast("int").alias("user_id"))
-    return _explode_recs(model.recommendForUserSubset(keyed, k))
-
-
-def squared_errors(model: ALSModel, ratings: DataFrame) -> DataFrame:
-    """Each rating row with its prediction (rows of unknown users or items are dropped)."""
-    keyed = ratings.select(F.col("user_id").cast("int").alias("user_id"), F.col("item_id").cast("int").alias("item_id"), "rating")
-    return model.transform(keyed).select("user_id", "item_id", "rating", F.col("prediction").cast("double").alias("prediction"))
+def recommend_for(factors: RatingFactors, users: DataFrame, k: int = 10) -> DataFrame:
+    """The same for the known ones among ``users``."""
+    return _explode_recs(factors, factors.model.recommendForUserSubset(users.join(factors.users, "user_id").select("user"), k))
 
 
 def error_report(predictions: DataFrame) -> DataFrame:
@@ -147,7 +168,7 @@ def _count_ahead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"user_id": out_u, "item_id": out_i, "ahead": out_n})
 
 
-def full_ranks(model: ALSModel, relevant: DataFrame, item_block_size: int = 4096, user_block_size: int = 1024) -> DataFrame:
+def full_ranks(factors: RatingFactors, relevant: DataFrame, item_block_size: int = 4096, user_block_size: int = 1024) -> DataFrame:
     """user_id, item_id, rank of each distinct rated pair in the user's ranking of all items.
 
     Items are ordered by score descending, then item id ascending. Users and
@@ -156,19 +177,19 @@ def full_ranks(model: ALSModel, relevant: DataFrame, item_block_size: int = 4096
     (user blocks x item blocks), each holding two bounded blocks, as in
     ALS's own blocked top-k. The per-block counts of items ahead are summed.
     """
-    items = model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
+    items = factors.item_factors()
     n_items = items.count()
     n_item_blocks = max(1, -(-n_items // item_block_size))
-    item_blocks = items.groupBy((F.col("item_id") % n_item_blocks).alias("item_block")).agg(
+    item_blocks = items.groupBy(F.pmod("item_id", F.lit(n_item_blocks)).alias("item_block")).agg(
         F.collect_list("item_id").alias("block_ids"), F.collect_list("features").alias("block_vecs")
     )
-    users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").alias("u"))
+    users = factors.user_factors().withColumnRenamed("features", "u")
     rel = relevant.select("user_id", "item_id").distinct().join(items, "item_id")
     per_user = rel.groupBy("user_id").agg(F.collect_list("item_id").alias("rel_ids"), F.collect_list("features").alias("rel_vecs"))
     with_rel = users.join(per_user, "user_id")
     n_users = with_rel.count()
     n_user_blocks = max(1, -(-n_users // user_block_size))
-    user_blocks = with_rel.groupBy((F.xxhash64("user_id") % n_user_blocks).alias("user_block")).agg(
+    user_blocks = with_rel.groupBy(F.pmod(F.xxhash64("user_id"), F.lit(n_user_blocks)).alias("user_block")).agg(
         F.collect_list(F.struct("user_id", "u", "rel_ids", "rel_vecs")).alias("users")
     )
     paired = user_blocks.crossJoin(item_blocks)

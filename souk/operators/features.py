@@ -47,11 +47,11 @@ def column_moments(rows: DataFrame, col: str = "features") -> tuple[list[float],
     One ``Summarizer`` aggregate (partial per partition, merged in a tree);
     the result is two arrays as long as the feature vector.
     """
-    summary = rows.select(Summarizer.metrics("mean", "variance", "count").summary(array_to_vector(col)).alias("s"))
+    summary = rows.groupBy(F.lit(1)).agg(Summarizer.metrics("mean", "variance", "count").summary(array_to_vector(col)).alias("s"))
     row = summary.select(
         vector_to_array("s.mean").alias("mean"), vector_to_array("s.variance").alias("variance"), F.col("s.count").alias("count")
-    ).collect()[0]
-    if row["count"] == 0:
+    ).first()
+    if row is None:  # no rows, so no group
         return [], [], 0
     means = [float(x) for x in row["mean"]]
     stds = [float(x) ** 0.5 if x > 0 else 0.0 for x in row["variance"]]

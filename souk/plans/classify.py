@@ -278,8 +278,7 @@ def predict_labels(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
-    counts = bm.confusion(_nb_predictions(_clamped(spark, table_dir)).withColumn("model", F.lit("naive_bayes")), ["model"])
-    return bm.accuracy(counts, ["model"])
+    return bm.accuracy(_nb_single_row_counts(spark, table_dir), ["model"])
 
 
 def _nb_single_row_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -379,8 +378,8 @@ def feature_set_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def category_bayes_report(spark: SparkSession, table_dir: str) -> DataFrame:
     oh = one_hot_category(spark, table_dir)
-    preds = _nb_predictions(oh).withColumn("model", F.lit("naive_bayes_category"))
-    return bm.full_report(bm.confusion(preds, ["model"]), ["model"]).select("model", "accuracy", "pr", "roc")
+    counts = bm.confusion(_nb_predictions(oh)).withColumn("model", F.lit("naive_bayes_category"))
+    return bm.full_report(counts, ["model"]).select("model", "accuracy", "pr", "roc")
 
 
 def _sweep_gd(data: DataFrame, runs: list[gd.Run], parameter: str, values: list[float], snapshot_of) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.functions.geo import wgs84_to_bd09
+from souk.functions.text import is_number
 
 FIX_KEYS = ["latitude", "longitude", "address", "device_id", "direction", "gps_time", "speed", "zhuang_tai"]
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -41,7 +42,8 @@ def tag_payloads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     value_text = env["value"]
     fixes = F.from_json(value_text, T.ArrayType(T.StringType()))
     server_time = parse_time(env["server_time"])
-    parsed = server_time.isNotNull() & fixes.isNotNull()
+    # The JSON reader stops at the closing brace, so text after it must be looked for.
+    parsed = server_time.isNotNull() & fixes.isNotNull() & F.col(body_col).rlike(r"\}\s*$")
     keep = [c for c in payloads.columns if c != body_col]
     return payloads.select(*keep, server_time.alias("server_time"), fixes.alias("fix_texts"), parsed.alias("parsed"))
 
@@ -54,8 +56,8 @@ def tag_fixes(tagged_payloads: DataFrame) -> DataFrame:
     keys = F.json_object_keys("fix_text")
     has_all = F.forall(F.array(*[F.lit(k) for k in FIX_KEYS]), lambda k: F.coalesce(F.array_contains(keys, k), F.lit(False)))
     fix = F.from_json("fix_text", FIX_SCHEMA)
-    lat = fix["latitude"].try_cast("double")
-    lon = fix["longitude"].try_cast("double")
+    # The cast alone would also take NaN, Infinity and a type letter as in 39.9d.
+    lat, lon = (F.when(is_number(fix[k]), fix[k].try_cast("double")) for k in ("latitude", "longitude"))
     reason = (
         F.when(keys.isNull(), F.lit("fix is not a JSON object"))
         .when(~has_all, F.lit("missing key"))

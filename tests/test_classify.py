@@ -208,3 +208,11 @@ def test_number_of_features_follows_the_width(spark, width):
     line = "\t".join(["u", "1", "text", "news", *[str(k) for k in range(width - 5)], "1"])
     row = pages.clean_lines(spark.createDataFrame([(1, line)], "line_no long, line string"), width).first()
     assert (row.label, row.features) == (1.0, [float(k) for k in range(width - 5)])
+
+
+def test_no_valid_line(spark, tmp_path):
+    """A table without a usable line gives no standardized rows and an accuracy row without a value."""
+    spark.createDataFrame([(1, "not a row")], "line_no long, line string").write.parquet(f"{tmp_path}/labeled_pages.parquet")
+    assert plans.standardize_features(spark, str(tmp_path)).collect() == []
+    row = plans.accuracy(spark, str(tmp_path)).collect()[0]
+    assert (row.n, row.accuracy) == (0, None)

@@ -192,3 +192,12 @@ def test_stream_equals_batch(spark, sf_mid, scratch):
     assert sorted(streamed.select(*gps.FIX_COLUMNS).collect()) == sorted(batch.collect())
     again = plans.gps_feed_stream(spark, sf_mid, os.path.join(scratch, "land"))
     assert again.count() == batch.count()
+
+
+def test_coordinates_and_bodies_must_be_well_formed(spark):
+    """Made-up payloads: number forms that JSON lacks, and text after the closing brace, give no rows."""
+    rest = ', "longitude": 116.4, "address": "a", "device_id": "d", "direction": "n", "gps_time": "2024-01-01 00:00:00", "speed": "1", "zhuang_tai": "1"}'
+    body = '{"server_time": "2024-01-01 00:00:01", "value": [{"latitude": %s' + rest + "]}"
+    bodies = [body % '"NaN"', body % '"39.9d"', body % '"Infinity"', body % "39.9" + " and more", body % "39.9", body % '"39.9"' + " "]
+    found = gps.flatten_feed(spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")).collect()
+    assert [(r.payload_id, r.latitude) for r in sorted(found)] == [(4, 39.9), (5, 39.9)]

@@ -49,8 +49,8 @@ def test_pairs_and_errors(spark, sf_mid, rated, model):
 
 def test_top_k_is_a_top_k(spark, model):
     recs = fz.recommend_all(model, 10).collect()
-    users = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
-    items = {r.id: np.array(r.features, dtype=np.float64) for r in model.itemFactors.collect()}
+    users = {r.user_id: np.array(r.features, dtype=np.float64) for r in model.user_factors().collect()}
+    items = {r.item_id: np.array(r.features, dtype=np.float64) for r in model.item_factors().collect()}
     by_user = {}
     for r in recs:
         by_user.setdefault(r.user_id, []).append(r)
@@ -68,8 +68,8 @@ def test_top_k_is_a_top_k(spark, model):
 
 def test_full_ranks_match_brute_force(spark, rated, model):
     ranks = {(r.user_id, r.item_id): r.rank for r in fz.full_ranks(model, rated, item_block_size=64, user_block_size=16).collect()}
-    users = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
-    item_rows = sorted((r.id, r.features) for r in model.itemFactors.collect())
+    users = {r.user_id: np.array(r.features, dtype=np.float64) for r in model.user_factors().collect()}
+    item_rows = sorted((r.item_id, r.features) for r in model.item_factors().collect())
     ids = np.array([i for i, _ in item_rows])
     mat = np.vstack([np.array(v, dtype=np.float64) for _, v in item_rows])
     pairs = {(r.user_id, r.item_id) for r in rated.select("user_id", "item_id").distinct().collect()}
@@ -120,3 +120,15 @@ def test_both_precisions_in_one_pass(spark):
     k = {r.user_id: r.ap for r in average_precision(actual, ranks, 3).collect()}
     full = {r.user_id: r.ap for r in average_precision(actual, ranks, None).collect()}
     assert both == {u: (k[u], full[u]) for u in k}
+
+
+def test_ids_beyond_32_bits(spark):
+    """Made-up ids far apart train, predict and come back as they were; unknown ones give no row."""
+    far = 3_000_000_000
+    ratings = spark.createDataFrame([(far * u - 5, far * i, float((u * i) % 5 + 1)) for u in range(6) for i in range(5)], "user_id long, item_id long, rating double")
+    model = fz.fit_als(ratings, rank=3, max_iter=2)
+    ids = {(r.kind, r.id) for r in fz.factor_table(model).collect()}
+    assert ids == {("user", far * u - 5) for u in range(6)} | {("item", far * i) for i in range(5)}
+    pairs = spark.createDataFrame([(far - 5, far), (far - 5, far + 1), (far * 99, far)], "user_id long, item_id long")
+    assert [(r.user_id, r.item_id) for r in fz.predict_pairs(model, pairs).collect()] == [(far - 5, far)]
+    assert {r.item_id for r in fz.recommend_all(model, 5).collect()} == {far * i for i in range(5)}
