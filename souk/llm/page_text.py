@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,13 @@ BLOCKS = set(
     "html body div p article section main aside nav header footer h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th "
     "blockquote pre form fieldset figure figcaption address details summary dialog menu hr center".split()
 )
-HIDDEN = set("head title script style noscript template textarea select option button svg iframe object canvas audio video".split())
+HIDDEN = set("head title script style noscript template textarea select datalist option button svg iframe object canvas audio video".split())
+# Hidden elements that end with the element around them; in the others, end tags of outer elements do not count.
+LOOSE = set("head select datalist option button svg canvas audio video".split())
+# Hidden elements that end where another one of their kind begins.
+ALONE = set("select datalist option button".split())
+# What may stand in a head; anything else begins the body.
+IN_HEAD = set("html head title script style noscript template meta link base".split())
 EMPTY = set("br hr img input meta link base col embed source track wbr area param".split())
 # An opening tag ends an open element of these kinds, up to the nearest container.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -43,21 +50,63 @@ class Node:
         self.chars = self.linked = 0
 
 
+class Hidden(NamedTuple):
+    """An open element whose text does not count."""
+
+    tag: str
+    number: int  # among all hidden elements of the page
+    depth: int  # open blocks around it
+    nodes: int  # nodes before it
+
+
 class Page(HTMLParser):
-    """Nodes of a page, parents first, and its text blocks in page order."""
+    """Nodes of a page, parents first, and its text blocks in page order.
+
+    A hidden element without an end tag of its own hides no more than the text
+    up to the next block. Which ones these are shows only later in the page, so
+    a page that has some is read twice.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
+        self.unclosed: set[int] = set()
+        self.read(html)
+        if self.unclosed:
+            self.read(html)
+
+    def read(self, html: str) -> None:
+        self.reset()
         self.nodes = [Node("page", -1, (), False)]
         self.open = [0]
         self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
-        self.hidden: list[str] = []
+        self.hidden: list[Hidden] = []
+        self.n_hidden = 0
         self.in_link = False
         self.feed(html)
         self.close()
+        self.unclosed.update(h.number for h in self.hidden if h.tag not in LOOSE)
+        self.leave_hidden(0)
         self.end_block()
 
+    def leave_hidden(self, start: int) -> None:
+        """End the hidden elements from ``start`` on, which had no end tag."""
+        self.unclosed.update(h.number for h in self.hidden[start:] if len(self.nodes) > h.nodes)
+        del self.hidden[start:]
+
+    def holds(self, hidden: Hidden) -> bool:
+        """Whether end tags inside the element leave the elements around it open."""
+        return hidden.tag not in LOOSE and hidden.number not in self.unclosed
+
+    def innermost(self, tag: str) -> int | None:
+        """Place of the hidden element that an end tag here would end."""
+        for k in range(len(self.hidden) - 1, -1, -1):
+            if self.hidden[k].tag == tag:
+                return k
+            if self.holds(self.hidden[k]):
+                break
+        return None
+
     def end_block(self) -> None:
         if self.text:
             text = SPACE.sub(" ", "".join(self.text)).strip()
@@ -66,8 +115,13 @@ class Page(HTMLParser):
                 self.blocks.append((self.open[-1], text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.hidden and self.hidden[-1].tag == "head" and tag not in IN_HEAD:
+            self.hidden.pop()
         if tag in HIDDEN:
-            self.hidden.append(tag)
+            if tag in ALONE and (k := self.innermost(tag)) is not None:
+                self.leave_hidden(k)
+            self.hidden.append(Hidden(tag, self.n_hidden, len(self.open), len(self.nodes)))
+            self.n_hidden += 1
         elif tag == "a":
             self.in_link = True
         elif tag == "br":
@@ -76,8 +130,10 @@ class Page(HTMLParser):
             if tag == "body":
                 self.hidden = []
             self.end_block()
-            ends = ENDS.get(tag, {"p"})
-            while len(self.open) > 1 and self.nodes[self.open[-1]].tag in ends:
+            while self.hidden and self.hidden[-1].number in self.unclosed:
+                self.hidden.pop()
+            ends, around = ENDS.get(tag, {"p"}), self.hidden[-1].depth if self.hidden else 1
+            while len(self.open) > around and self.nodes[self.open[-1]].tag in ends:
                 self.open.pop()
             if tag in EMPTY:
                 return
@@ -93,18 +149,23 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HIDDEN:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag) :]
+            if (k := self.innermost(tag)) is not None:
+                del self.open[self.hidden[k].depth :]
+                del self.hidden[k:]
         elif tag == "a":
             self.in_link = False
         elif tag in BLOCKS:
             self.end_block()
-            for k in range(len(self.open) - 1, 0, -1):
+            around = max((h.depth for h in self.hidden if self.holds(h)), default=1)
+            for k in range(len(self.open) - 1, around - 1, -1):
                 if self.nodes[self.open[k]].tag == tag:
                     del self.open[k:]
+                    self.leave_hidden(sum(h.depth <= k for h in self.hidden))
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and self.hidden[-1].tag == "head" and not data.isspace():
+            self.hidden.pop()
         if not self.hidden:
             self.text.append(data)
             node = self.nodes[self.open[-1]]

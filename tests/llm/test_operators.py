@@ -15,7 +15,7 @@ from souk.llm.components import connected_components
 from souk.llm.language_id import predict_language, train_language_field
 from souk.llm.license_rules import license_notices
 from souk.llm.near_duplicates import near_duplicate_components
-from souk.llm.page_text import extract_main_text
+from souk.llm.page_text import Page, extract_main_text
 from souk.llm.quality_ranking import score_quality, train_quality_ranking
 from souk.llm.repeated_lines import kept_text, line_keep_bitmaps
 from souk.llm.spot_signatures import fingerprints, similar_fingerprints, with_next_text
@@ -167,6 +167,25 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in rows} == {0: "A & B\nSome words of the article that go on for a while.\nEnd.", 1: "", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<header><input list="c"><datalist id="c"><option value="Rome"><option value="Oslo"></datalist></header>',
+        "<html><head><title>Trees</title><meta charset=utf-8>",
+        "<header><button>Menu</header>",
+        "<body><button>Menu",
+        "<form><select><option>One<option>Two</form>",
+        "<div><template><p>Draft</p></div>",
+        "<div><svg><path d=''></div>",
+        "<button><div>Menu</div>More</button>",
+    ],
+)
+def test_main_text_after_omitted_end_tags(before):
+    article = "<article><h1>Old trees</h1><p>Some words of the article that go on for a while, and then a few more.</p></article>"
+    page = f"{before}{article}<footer><button>Top</button></footer>"
+    assert [text for _, text in Page(page).blocks if text != "Draft"] == ["Old trees", "Some words of the article that go on for a while, and then a few more."]
+
+
 def test_fixity_audit_finds_damage(spark, scratch):
     bodies = ["page\r\n\r\nWARC/1.0\r\n", None, "", *[f"page {k} é " * 200 for k in range(300)]]
     damaged = list(bodies)
