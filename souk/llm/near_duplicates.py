@@ -75,16 +75,17 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Signature (16 bits of each minimum) and whole shingle set of the documents named in ``ids``."""
+    """Signature (16 bits of each minimum), band numbers and whole shingle set of the documents named in ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(part.column("text"), words)
-                arrays = [part.column("doc_id"), pa.array((minima(s).astype(np.uint16).tobytes() for s in sets), pa.binary()), pa.array((s.tobytes() for s in sets), pa.binary())]
-                yield pa.RecordBatch.from_arrays(arrays, ["id", "signature", "shingles"])
+                lows = [minima(s) for s in sets]
+                columns = [[low.astype(np.uint16).tobytes() for low in lows], [band_numbers(low).tobytes() for low in lows], [s.tobytes() for s in sets]]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, pa.binary()) for c in columns)], ["id", "signature", "bands", "shingles"])
 
-    return docs.join(ids, docs["doc_id"] == ids["id"], "left_semi").mapInArrow(run, "id long, signature binary, shingles binary")
+    return docs.join(ids, docs["doc_id"] == ids["id"], "left_semi").mapInArrow(run, "id long, signature binary, bands binary, shingles binary")
 
 
 def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
@@ -128,14 +129,15 @@ def _links_between_components(members: DataFrame, components: DataFrame, sets: D
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(len(rows), -1)
+        bands = np.frombuffer(b"".join(rows["bands"]), np.int64).reshape(len(rows), -1)
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
         ids, components, asks = rows["id"].to_numpy(), rows["component"].to_numpy(), rows["asks"].to_numpy()
         band = int(rows["band"].iloc[0])
         found = []
         for q in np.flatnonzero(asks):
-            same = signatures == signatures[q]
-            earlier = same.reshape(len(rows), BANDS, ROWS).all(axis=2)[:, :band].any(axis=1)  # met in another bucket already
-            open_ = ~asks & (components != components[q]) & ~earlier & _worth_comparing(same.sum(axis=1), percent)
+            agreeing = (signatures == signatures[q]).sum(axis=1)
+            earlier = (bands[:, :band] == bands[q, :band]).any(axis=1)  # met in another bucket already
+            open_ = ~asks & (components != components[q]) & ~earlier & _worth_comparing(agreeing, percent)
             partners = np.flatnonzero(open_)
             if len(partners):
                 linked = partners[_similar(sets[q], [sets[k] for k in partners], percent)]

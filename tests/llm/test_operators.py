@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from souk.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, encode_texts, load_ranks
 from souk.llm.components import connected_components
 from souk.llm.language_id import predict_language, train_language_field
 from souk.llm.license_rules import license_notices
-from souk.llm.near_duplicates import near_duplicate_components
+from souk.llm.near_duplicates import BANDS, ROWS, _links_between_components, near_duplicate_components
 from souk.llm.page_text import Page, extract_main_text
 from souk.llm.quality_ranking import score_quality, train_quality_ranking
 from souk.llm.repeated_lines import kept_text, line_keep_bitmaps
@@ -64,6 +65,16 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert near_duplicate_components(table(spark, [])).count() == 0
 
 
+def test_a_pair_counts_as_compared_only_if_it_shared_a_bucket(spark):
+    """Equal shortened minima in an earlier band do not mean that the pair met there."""
+    shingles, signature = np.arange(50, dtype=np.uint64).tobytes(), np.zeros(BANDS * ROWS, np.uint16).tobytes()
+    bands = [np.array([own, 9, *[own] * (BANDS - 2)], np.int64).tobytes() for own in (1, 2)]  # they meet in the second band only
+    sets = spark.createDataFrame([(k, signature, bands[k], shingles) for k in (0, 1)], "id long, signature binary, bands binary, shingles binary")
+    members = spark.createDataFrame([(9, 1, 0, 0), (9, 1, 1, 0)], "bucket long, band int, id long, least long")
+    links = _links_between_components(members, spark.createDataFrame([], "id long, component long"), sets, 80)
+    assert [tuple(r) for r in links.collect()] == [(1, 0)]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
