@@ -108,14 +108,21 @@ def _differing(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return joined.filter(~F.col("a.hash").eqNullSafe(F.col("b.hash")))
 
 
+def _paired(rows: DataFrame, key: str) -> DataFrame:
+    """Pair records of the two sides ``a`` and ``b`` that agree in ``key``, in the order of their offsets."""
+    sides = [F.array_sort(F.collect_list(side)).alias(side) for side in ("a", "b")]
+    return rows.groupBy("file", F.coalesce(f"a.{key}", f"b.{key}").alias("key")).agg(*sides).select("file", F.inline(F.arrays_zip("a", "b")))
+
+
 def compare_replicas(one: DataFrame, other: DataFrame) -> DataFrame:
     """Records in which two replicas differ, from their ``record_hashes``.
 
     Returns ``file``, ``offset``, ``record_id``, ``length`` and ``status``:
     ``changed``, or ``missing`` and ``added`` where only the first or only the
-    second replica has a record at that offset. An insertion moves all later
-    records of its file, which are then reported too. Equal and empty replicas
-    give no rows.
+    second replica has the record. ``offset`` and ``length`` are those in the
+    first replica if it has the record. Sound records that only moved, because
+    an earlier one is lost or has another length, are not reported. Equal and
+    empty replicas give no rows.
     """
     one, other = saved(one), saved(other)
     trees = [merkle_levels(one), merkle_levels(other)]
@@ -130,6 +137,12 @@ def compare_replicas(one: DataFrame, other: DataFrame) -> DataFrame:
             sides = [s.withColumn("above", F.floor(F.col("node") / FANOUT)).join(inside, ["file", "above"], "left_semi") for s in sides]
         bad = _differing(*sides, "node").select(F.coalesce("a.file", "b.file").alias("file"), F.coalesce("a.node", "b.node").alias("node"))
     leaves = [r.withColumn("node", F.floor(F.col("offset") / RANGE)).join(bad, ["file", "node"], "left_semi") for r in (one, other)]
-    status = F.when(F.col("b.hash").isNull(), "missing").when(F.col("a.hash").isNull(), "added").otherwise("changed")
-    columns = [F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in ("file", "offset", "record_id", "length")]
-    return _differing(*leaves, "offset").select(*columns, status.alias("status"))
+    record, none = F.struct("offset", "length", "record_id", "hash"), F.lit(None)
+    kind = "struct<offset:bigint,length:bigint,record_id:string,hash:string>"
+    rows = leaves[0].select("file", record.cast(kind).alias("a"), none.cast(kind).alias("b")).union(leaves[1].select("file", none.cast(kind), record.cast(kind)))
+    alone = F.col("a").isNull() | F.col("b").isNull()
+    # Equal records cancel out wherever they stand; the others belong together by id, or by place if the id itself is damaged.
+    by_id = saved(_paired(_paired(rows, "hash").filter(alone), "record_id"))
+    found = by_id.filter(~alone).union(_paired(by_id.filter(alone), "offset"))
+    status = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed")
+    return found.select("file", *[F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in ("offset", "record_id", "length")], status.alias("status"))

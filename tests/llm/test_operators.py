@@ -208,3 +208,13 @@ def test_fixity_audit_finds_damage(spark, scratch):
     assert one.count() == len(bodies)
     assert [(r.record_id, r.status) for r in compare_replicas(one, two).collect()] == [("150", "changed")]
     assert compare_replicas(one, one).count() == 0
+
+
+def test_fixity_audit_passes_over_records_that_only_moved(spark, scratch):
+    bodies = {k: f"page {k} " * 200 for k in range(300)}
+    damaged = bodies | {20: "page 20", 250: bodies[250][:-2] + "? ", 400: "new"}  # made-up damage: one page cut short, one changed, one added
+    del damaged[100]
+    for name, side in (("one", bodies), ("two", damaged)):
+        write_warc(spark.createDataFrame([(k, None, b) for k, b in side.items()], "record_id long, url string, body string").coalesce(1), f"{scratch}/{name}", "2026-01-01T00:00:00Z")
+    one, two = (record_hashes(spark, f"{scratch}/{name}") for name in ("one", "two"))
+    assert {(r.record_id, r.status) for r in compare_replicas(one, two).collect()} == {("20", "changed"), ("100", "missing"), ("250", "changed"), ("400", "added")}
