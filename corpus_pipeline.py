@@ -22,6 +22,10 @@ from souk.session import work_dir
 from souk.sources.tables import read_table
 
 
+# From this share of a text's words on, the language found in it counts more than the stored one.
+SURE = 0.9
+
+
 def _whole_row(docs: DataFrame) -> Column:
     """All columns as one, so that a stage's own columns cannot clash with them."""
     return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
@@ -33,14 +37,15 @@ def _unpacked(docs: DataFrame, rows: DataFrame, **changed: Column) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told; fill in a missing ``lang``.
+    """Drop documents whose language cannot be told; fill in a missing ``lang`` and correct a wrong one.
 
+    A stored language stays where the text does not clearly speak for another.
     Only texts without any letter are rejected. The model learns from the
     documents that name their language; without any, none can be told.
     """
     field = train_language_field(docs)
     told = predict_language(docs.select("text", _whole_row(docs)), field, keep="row").filter(F.col("lang_pred") != UNDETERMINED)
-    return _unpacked(docs, told, lang=F.coalesce("row.lang", "lang_pred"))
+    return _unpacked(docs, told, lang=F.when(F.col("score") >= SURE, F.col("lang_pred")).otherwise(F.coalesce("row.lang", "lang_pred")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

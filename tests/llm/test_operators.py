@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from souk.llm.benchmark_overlap import benchmark_overlap
 from souk.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, encode_texts, load_ranks
 from souk.llm.components import connected_components
@@ -147,6 +148,16 @@ def test_language_and_quality_are_learned(spark):
     assert all(r.predicted == r.doc_id % 2 for r in rows if r.doc_id < 900)
 
 
+def test_a_wrong_stored_language_is_corrected(spark):
+    rng = random.Random(1)
+    words = {"en": "the house and water of this thing", "de": "das haus und wasser von diesem ding"}
+    made = [(k, " ".join(rng.choices(words[lang].split(), k=30)), lang) for k, lang in enumerate(["en", "de"] * 40)]
+    mixed = f"{words['en']} {words['de']}"
+    docs = spark.createDataFrame([*made, (900, made[0][1], "de"), (901, made[1][1], None), (902, mixed, "en"), (903, mixed, "de"), (904, "12", "en")], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in identify_language(spark, docs, "").collect()}
+    assert found == {**{k: lang for k, _, lang in made}, 900: "en", 901: "de", 902: "en", 903: "de"}
+
+
 def test_fingerprints(spark, texts):
     docs = table(spark, texts)
     rows = with_next_text(docs).collect()
