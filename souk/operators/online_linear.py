@@ -1,185 +1,185 @@
-"""Online linear regression updated once per time interval.
+"""Online linear regression updated once per time interval, computed in parallel.
 
 Rows are grouped into intervals ``[k * width, (k + 1) * width)`` of their
 arrival stamp; intervals apply in time order and empty ones are skipped.
 Each model starts from zeros (no intercept) and, per interval with rows X, y:
 
-    before = mean((X w - y) ** 2)          (error of the previous weights)
+    before = mean((X w - y) ** 2)            (error of the previous weights)
     w      = w - step * mean((X w - y) * x)  (one gradient step)
 
 Every row is then scored with the weights after its own interval's update.
 
-The recurrence is sequential across intervals, so it cannot be split by
-interval; it is split by time instead. The rows are written once as a table
-partitioned into contiguous interval ranges ("chunks", sized by row count),
-and the chunks are replayed in order, each by one task over its own rows
-(sorted by interval) starting from the previous chunk's final weights. A
-task holds one interval's rows at a time; only the weights (one vector per
-model) pass between chunks through the driver. Results are written per
-chunk, so a chunk that is replayed overwrites its own output.
+Both formulas need only the triangular factor of an interval's rows (X | y),
+which has one row more than there are features at most. Each task reduces its
+own rows to such factors first, so an interval of any size stays small.
+
+One update is a linear map of the weights, and so are many updates in a row.
+The intervals are cut into chunks of consecutive ones. All chunks work out
+their combined map side by side; these few maps give the weights that enter
+each chunk, and with them all chunks run their updates side by side.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from souk.session import has_files
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("interval", T.LongType()),
-        T.StructField("step_size", T.DoubleType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("mse", T.DoubleType()),
-        T.StructField("weights", T.ArrayType(T.DoubleType())),
-        T.StructField("seq", T.LongType()),
-        T.StructField("label", T.DoubleType()),
-        T.StructField("prediction", T.DoubleType()),
-        T.StructField("mse_nan", T.BooleanType()),
-        T.StructField("weights_nan", T.ArrayType(T.BooleanType())),
-        T.StructField("prediction_nan", T.BooleanType()),
-    ]
-)
-
-# Arrow turns NaN coming from pandas into null; the replay sends NaN masks
-# along and the values are restored on the JVM side, so an overflowed model
-# keeps its IEEE NaN (infinities pass through unchanged).
-_NAN = float("nan")
-
-
-def _restore_nans(df: DataFrame) -> DataFrame:
-    weights = F.when(
-        F.col("weights").isNotNull(),
-        F.zip_with("weights", "weights_nan", lambda w, m: F.when(m, F.lit(_NAN)).otherwise(w)),
-    )
-    return df.select(
-        "kind", "interval", "step_size", "rows",
-        F.when(F.col("mse_nan"), F.lit(_NAN)).otherwise(F.col("mse")).alias("mse"),
-        weights.alias("weights"),
-        "seq", "label",
-        F.when(F.col("prediction_nan"), F.lit(_NAN)).otherwise(F.col("prediction")).alias("prediction"),
-    )
-
-
-# Output rows are buffered and handed to Arrow in frames of about this many rows.
-OUTPUT_BATCH_ROWS = 20_000
-
-
-def interval_column(ts_col: str, width_seconds: int) -> F.Column:
+
+from souk.session import checkpoint_root
+
+# Chunks of intervals at most; the driver holds one map of n * (n + 1) numbers per chunk and model.
+CHUNKS = 200
+
+# From here on a combined map may overflow earlier than single updates do.
+SAFE = 1e250
+
+WEIGHTS_SCHEMA = "interval long, step_size double, rows long, mse double, weights array<double>"
+
+
+def interval_column(ts_col: str, width_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts_col)) / (width_seconds * 1_000_000)).cast("bigint")
 
 
-def _replay(starts: dict[float, list[float]], width: int, keep_predictions: bool):
-    """The per-task replay over rows sorted by (interval, seq)."""
+def interval_start(interval: Column, width_seconds: int) -> Column:
+    return F.timestamp_micros(interval * (width_seconds * 1_000_000))
 
-    columns = [f.name for f in OUTPUT_SCHEMA.fields]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = {s: np.array(w, dtype=np.float64) for s, w in starts.items()}
-        pending: list[pd.DataFrame] = []
-        current = None
-        out: list[tuple] = []
+def _vectors(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
-        def flush(frame: pd.DataFrame) -> None:
-            x = np.vstack(frame["features"].to_numpy()).astype(np.float64)
-            y = frame["label"].to_numpy(dtype=np.float64)
-            n = len(y)
-            interval = int(frame["interval"].iloc[0])
-            with np.errstate(all="ignore"):
-                for s in sorted(weights):
-                    w = weights[s]
-                    resid = x @ w - y
-                    mse = float(np.mean(resid * resid))
-                    w = w - s * (x.T @ resid) / n
-                    weights[s] = w
-                    out.append(("weights", interval, s, n, mse, w.tolist(), None, None, None,
-                                math.isnan(mse), np.isnan(w).tolist(), None))
-                    if keep_predictions:
-                        pred = x @ w
-                        for seq, lab, p in zip(frame["seq"].tolist(), y.tolist(), pred.tolist()):
-                            out.append(("prediction", interval, s, None, None, None, int(seq), float(lab), float(p),
-                                        None, None, math.isnan(p)))
-
-        def drain() -> pd.DataFrame:
-            frame = pd.DataFrame(out, columns=columns)
-            out.clear()
-            return frame
 
+def _reduced(vectors: np.ndarray) -> np.ndarray:
+    """Rows with the same products as ``vectors``, one more than there are features at most."""
+    return np.linalg.qr(vectors, mode="r") if len(vectors) > vectors.shape[1] else vectors
+
+
+def _factors(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Reduce the rows of each interval that a task sees; ``rows`` counts what the vectors stand for."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.empty:
+            if not batch.num_rows:
                 continue
-            for interval, group in batch.groupby("interval", sort=True):
-                if current is not None and interval != current:
-                    flush(pd.concat(pending) if len(pending) > 1 else pending[0])
-                    pending = []
-                current = interval
-                pending.append(group)
-            if len(out) >= OUTPUT_BATCH_ROWS:
-                yield drain()
-        if pending:
-            flush(pd.concat(pending) if len(pending) > 1 else pending[0])
+            intervals, counts = batch.column("interval").to_numpy(), batch.column("rows").to_numpy()
+            order = np.argsort(intervals, kind="stable")
+            vectors = _vectors(batch.column("vector"), width)[order]
+            names, starts = np.unique(intervals[order], return_index=True)
+            kept = [_reduced(part) for part in np.split(vectors, starts[1:])]
+            sizes = np.array([len(part) for part in kept])
+            rows = np.zeros(sizes.sum(), np.int64)
+            rows[np.cumsum(sizes) - sizes] = np.add.reduceat(counts[order], starts)
+            flat = np.concatenate(kept)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * width, pa.int32()), pa.array(flat.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names, sizes)), pa.array(rows), lists], ["interval", "rows", "vector"])
+
+    return run
+
+
+def _intervals(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Interval, row count and factor, from vectors sorted by interval."""
+    current, count, parts = None, 0, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        intervals, counts, vectors = batch.column("interval").to_numpy(), batch.column("rows").to_numpy(), _vectors(batch.column("vector"), width)
+        edges = [0, *(np.flatnonzero(np.diff(intervals)) + 1).tolist(), len(intervals)]
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            if current is not None and intervals[start] != current:
+                yield current, count, np.concatenate(parts)
+                count, parts = 0, []
+            current = int(intervals[start])
+            count += int(counts[start:end].sum())
+            parts = [_reduced(np.concatenate([*parts, vectors[start:end]]))]
+    if current is not None:
+        yield current, count, parts[0]
+
+
+def _combined_maps(steps: list[float], width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The map of all updates of a chunk, per model: weights with a one behind them go in, weights come out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maps = {step: np.eye(width - 1, width) for step in steps}
+        with np.errstate(all="ignore"):
+            for _, count, rows in _intervals(batches, width):
+                for step in steps:
+                    residuals = rows[:, :-1] @ maps[step]
+                    residuals[:, -1] -= rows[:, -1]
+                    maps[step] -= step / count * (rows[:, :-1].T @ residuals)
+        chunk = TaskContext.get().partitionId()
+        packed = [m.tobytes() for m in maps.values()]
+        yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(steps)), pa.array(steps), pa.array(packed)], ["chunk", "step_size", "map"])
+
+    return run
+
+
+def _updates(starts: dict[int, dict[float, np.ndarray]], width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Run the updates of the chunks named in ``starts`` from the weights given there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId()
+        if chunk not in starts:
+            return
+        weights, out = dict(starts[chunk]), []
+        for interval, count, rows in _intervals(batches, width):
+            with np.errstate(all="ignore"):
+                for step, w in weights.items():
+                    residuals = rows[:, :-1] @ w - rows[:, -1]
+                    weights[step] = w - step * (rows[:, :-1].T @ residuals) / count
+                    out.append((interval, step, count, float(residuals @ residuals / count), weights[step]))
+            if len(out) > 5000:
+                yield _weight_rows(out)
+                out = []
         if out:
-            yield drain()
+            yield _weight_rows(out)
 
     return run
 
 
-def chunk_rows(rows: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """Add ``chunk``: contiguous interval ranges holding about ``rows_per_chunk`` rows each.
+def _weight_rows(rows: list[tuple]) -> pa.RecordBatch:
+    *numbers, weights = zip(*rows, strict=True)
+    flat = np.concatenate(weights)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * (len(flat) // len(rows)), pa.int32()), pa.array(flat))
+    return pa.RecordBatch.from_arrays([*map(pa.array, numbers), lists], ["interval", "step_size", "rows", "mse", "weights"])
 
-    Boundaries come from approximate quantiles of the interval (a bounded
-    sketch); a single interval never straddles two chunks.
-    """
-    total = rows.count()
-    n_chunks = max(1, math.ceil(total / max(1, rows_per_chunk)))
-    if n_chunks == 1:
-        return rows.withColumn("chunk", F.lit(0))
-    probs = [i / n_chunks for i in range(1, n_chunks)]
-    cuts = sorted(set(int(c) for c in rows.approxQuantile("interval", probs, 0.001)))
-    chunk = F.lit(0)
-    for c in cuts:
-        chunk = chunk + F.when(F.col("interval") > c, 1).otherwise(0)
-    return rows.withColumn("chunk", chunk)
-
-
-def fit_and_score(spark: SparkSession, rows: DataFrame, step_sizes: list[float], work: str, width_seconds: int = 10,
-                  n_features: int = 100, rows_per_chunk: int = 1_000_000, keep_predictions: bool = True) -> DataFrame:
-    """Replay all intervals; returns the written results (weights rows and, optionally, prediction rows).
-
-    ``rows`` has ``seq``, ``interval``, ``label`` and ``features``.
+
+def interval_weights(rows: DataFrame, step_sizes: list[float], n_features: int = 100, chunks: int | None = None) -> DataFrame:
+    """Per interval and step size: ``rows``, ``mse`` before the update and ``weights`` after it.
+
+    ``rows`` has ``interval``, ``label`` and ``features``. Values that overflow
+    stay infinite or NaN, as in one update after the other. Without rows the
+    result is empty. ``chunks`` follows the cluster's cores and changes nothing
+    but the speed.
     """
-    work = f"{work}/{uuid.uuid4().hex}"  # nothing of an earlier run is read again
-    staged = f"{work}/chunks"
-    chunk_rows(rows.select("seq", "interval", "label", "features"), rows_per_chunk).write.mode("overwrite").partitionBy("chunk").parquet(staged)
-    chunks = sorted(r["chunk"] for r in spark.read.parquet(staged).select("chunk").distinct().collect()) if has_files(spark, staged) else []
-    if not chunks:
-        return _restore_nans(spark.createDataFrame([], OUTPUT_SCHEMA))
-    starts = {float(s): [0.0] * n_features for s in step_sizes}
-    for c in chunks:
-        part = spark.read.parquet(f"{staged}/chunk={c}").repartition(1).sortWithinPartitions("interval", "seq")
-        out_path = f"{work}/results/chunk={c}"
-        replayed = part.mapInPandas(_replay(starts, width_seconds, keep_predictions), OUTPUT_SCHEMA)
-        _restore_nans(replayed).write.mode("overwrite").parquet(out_path)
-        last = (
-            spark.read.parquet(out_path)
-            .filter(F.col("kind") == "weights")
-            .groupBy("step_size")
-            .agg(F.max_by("weights", "interval").alias("w"))
-            .collect()
-        )
-        for r in last:
-            starts[float(r["step_size"])] = [float(v) for v in r["w"]]
-    return spark.read.parquet(f"{work}/results")
-
-
-def interval_start(interval: F.Column, width_seconds: int) -> F.Column:
-    return F.timestamp_micros(interval * (width_seconds * 1_000_000))
+    chunks = chunks or min(CHUNKS, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    steps, width = [float(s) for s in dict.fromkeys(step_sizes)], n_features + 1
+    vectors = rows.select("interval", F.lit(1).cast("long").alias("rows"), F.concat("features", F.array("label")).alias("vector"))
+    factors = vectors.mapInArrow(_factors(width), "interval long, rows long, vector array<double>")
+    checkpoint_root(rows.sparkSession)
+    factors = factors.repartitionByRange(chunks, "interval").sortWithinPartitions("interval").checkpoint()
+
+    maps = factors.mapInArrow(_combined_maps(steps, width), "chunk long, step_size double, map binary").collect()
+    starts: dict[int, dict[float, np.ndarray]] = {}
+    current = {step: np.zeros(n_features) for step in steps}
+    for chunk in sorted({m.chunk for m in maps}):
+        starts[chunk] = dict(current)
+        for m in maps:
+            if m.chunk == chunk:
+                with np.errstate(all="ignore"):
+                    current[m.step_size] = np.frombuffer(m.map).reshape(n_features, width) @ np.append(current[m.step_size], 1)
+        unsure = [s for s in steps if not (np.abs(current[s]) < SAFE).all() and not np.isnan(starts[chunk][s]).all()]
+        if unsure:  # near an overflow, only the single updates tell where it happens
+            replayed = factors.mapInArrow(_updates({chunk: {s: starts[chunk][s] for s in unsure}}, width), WEIGHTS_SCHEMA)
+            current |= {r.step_size: np.array(r.w) for r in replayed.groupBy("step_size").agg(F.max_by("weights", "interval").alias("w")).collect()}
+        current |= {s: starts[chunk][s] for s in steps if np.isnan(starts[chunk][s]).all()}
+    return factors.mapInArrow(_updates(starts, width), WEIGHTS_SCHEMA)
+
+
+def score_rows(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """``prediction`` of each row by the weights of its own interval; one model in ``weights``."""
+    scored = rows.join(weights.select("interval", "weights"), "interval")
+    products = F.zip_with("features", "weights", lambda x, w: x * w)
+    return scored.withColumn("prediction", F.aggregate(products, F.lit(0.0), lambda total, product: total + product)).drop("weights")

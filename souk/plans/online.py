@@ -1,14 +1,14 @@
 """Online linear regression over the regression feed read as a stream.
 
 The stream lands parsed rows (and a quarantine of invalid lines) exactly
-once per micro-batch; the models are then replayed over the landed rows in
-interval order (see ``souk.operators.online_linear``). Weights and errors are
-stored per interval, so replaying the same input leaves them unchanged.
+once per micro-batch; the models are then updated interval by interval over the
+landed rows (see ``souk.operators.online_linear``). Weights and errors are kept
+per interval, so the same input gives the same weights again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,28 +62,27 @@ def parse_regression_lines_stream(spark: SparkSession, table_dir: str, root: str
     return land_regression_stream(spark, table_dir, root)
 
 
-def _results(spark: SparkSession, table_dir: str, steps: list[float], keep_predictions: bool, root: str | None) -> DataFrame:
-    root = root or work_dir(spark, "online_regression")
-    rows = land_regression_stream(spark, table_dir, root)
-    rows = rows.withColumn("interval", ol.interval_column("received_at", WIDTH_SECONDS))
-    return ol.fit_and_score(spark, rows, steps, f"{root}/model", WIDTH_SECONDS, keep_predictions=keep_predictions)
+def _landed(spark: SparkSession, table_dir: str, root: str | None) -> DataFrame:
+    rows = land_regression_stream(spark, table_dir, root or work_dir(spark, "online_regression"))
+    return rows.withColumn("interval", ol.interval_column("received_at", WIDTH_SECONDS))
+
+
+def _batch_start() -> Column:
+    return ol.interval_start(F.col("interval"), WIDTH_SECONDS).alias("batch_start")
 
 
 def online_regression_weights(spark: SparkSession, table_dir: str, step: float = 0.01, root: str | None = None) -> DataFrame:
     """batch_start, rows and the weights after each interval's update."""
-    res = _results(spark, table_dir, [step], False, root).filter(F.col("kind") == "weights")
-    return res.select(ol.interval_start(F.col("interval"), WIDTH_SECONDS).alias("batch_start"), "rows", "weights")
+    return ol.interval_weights(_landed(spark, table_dir, root), [step]).select(_batch_start(), "rows", "weights")
 
 
 def online_predictions(spark: SparkSession, table_dir: str, step: float = 0.01, root: str | None = None) -> DataFrame:
     """seq, batch_start, label and the prediction with the weights updated by the row's own interval."""
-    res = _results(spark, table_dir, [step], True, root).filter(F.col("kind") == "prediction")
-    return res.select("seq", ol.interval_start(F.col("interval"), WIDTH_SECONDS).alias("batch_start"), "label", "prediction")
+    rows = _landed(spark, table_dir, root)
+    return ol.score_rows(rows, ol.interval_weights(rows, [step])).select("seq", _batch_start(), "label", "prediction")
 
 
 def online_model_comparison(spark: SparkSession, table_dir: str, steps: tuple[float, ...] = (0.01, 1.0), root: str | None = None) -> DataFrame:
     """Per interval and model: rows, MSE and RMSE of the weights from before the interval's update."""
-    res = _results(spark, table_dir, list(steps), False, root).filter(F.col("kind") == "weights")
-    return res.select(
-        ol.interval_start(F.col("interval"), WIDTH_SECONDS).alias("batch_start"), "step_size", "rows", "mse", F.sqrt("mse").alias("rmse")
-    )
+    errors = ol.interval_weights(_landed(spark, table_dir, root), list(steps))
+    return errors.select(_batch_start(), "step_size", "rows", "mse", F.sqrt("mse").alias("rmse"))

@@ -74,20 +74,40 @@ def test_replay_matches_numpy(spark, sf_mid, scratch):
         assert np.allclose(r.weights, expected[(k, 0.01)][2], rtol=1e-9, atol=1e-12)
 
 
-def test_chunking_does_not_change_results(spark, sf_mid, scratch):
+def test_chunking_does_not_change_results(spark, sf_mid):
     rows = plans.parse_regression_feed(spark, sf_mid).withColumn("interval", ol.interval_column("received_at", 10))
-    one = ol.fit_and_score(spark, rows, [0.01], os.path.join(scratch, "one"), rows_per_chunk=10**9)
-    many = ol.fit_and_score(spark, rows, [0.01], os.path.join(scratch, "many"), rows_per_chunk=37)
-    a = {(r.kind, r.interval, r.seq): (r.prediction, r.weights) for r in one.collect()}
-    b = {(r.kind, r.interval, r.seq): (r.prediction, r.weights) for r in many.collect()}
-    assert a.keys() == b.keys()
-    for key in a:
-        pa, wa = a[key]
-        pb, wb = b[key]
-        if pa is not None:
-            assert pa == pytest.approx(pb, rel=1e-9, abs=1e-12)
-        if wa is not None:
-            assert np.allclose(wa, wb, rtol=1e-9, atol=1e-12)
+    one = {(r.interval, r.step_size): r for r in ol.interval_weights(rows, [0.01, 1.0], chunks=1).collect()}
+    many = {(r.interval, r.step_size): r for r in ol.interval_weights(rows, [0.01, 1.0], chunks=37).collect()}
+    assert one.keys() == many.keys() and len(one) == 2 * rows.select("interval").distinct().count()
+    for key, row in one.items():
+        assert row.rows == many[key].rows
+        assert many[key].mse == pytest.approx(row.mse, rel=1e-9)
+        assert np.allclose(row.weights, many[key].weights, rtol=1e-9, atol=1e-12)
+
+
+def test_large_intervals_and_repeated_overflow_equal_plain_updates(spark):
+    """Made-up rows: intervals with more rows than features, one with half of them, and a step that overflows."""
+    rng = np.random.default_rng(3)
+    sizes = [400, 1, 7, 2, *[3] * 150]
+    rows = [(k * 5, float(rng.normal() * 50), [float(v) for v in rng.normal(size=4) * 30]) for k, n in enumerate(sizes) for _ in range(n)]
+    df = spark.createDataFrame(rows, "interval long, label double, features array<double>").repartition(7)
+    got = {(r.interval, r.step_size): r for r in ol.interval_weights(df, [1e-5, 0.02, 5.0], n_features=4, chunks=9).collect()}
+    assert len(got) == 3 * len(sizes)
+    for step in (1e-5, 0.02, 5.0):
+        w = np.zeros(4)
+        for k, n in enumerate(sizes):
+            x, y = np.array([r[2] for r in rows if r[0] == k * 5]), np.array([r[1] for r in rows if r[0] == k * 5])
+            with np.errstate(all="ignore"):
+                residuals = x @ w - y
+                mse, w = np.mean(residuals * residuals), w - step * (x.T @ residuals) / n
+            row = got[k * 5, step]
+            assert row.rows == n
+            if np.isfinite(mse):
+                assert row.mse == pytest.approx(mse, rel=1e-8)
+            else:
+                assert not np.isfinite(row.mse)
+            assert np.isnan(w).all() == np.isnan(row.weights).all()
+    assert ol.interval_weights(df.limit(0), [0.1], n_features=4).count() == 0
 
 
 def test_predictions_use_own_interval_weights(spark, sf_mid, scratch):
