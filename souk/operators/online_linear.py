@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.session import checkpoint_root
+from souk.session import cut_lineage
 
 # Chunks of intervals at most; the driver holds one map of n * (n + 1) numbers per chunk and model.
 CHUNKS = 200
@@ -158,8 +158,7 @@ def interval_weights(rows: DataFrame, step_sizes: list[float], n_features: int =
     steps, width = [float(s) for s in dict.fromkeys(step_sizes)], n_features + 1
     vectors = rows.select("interval", F.lit(1).cast("long").alias("rows"), F.concat("features", F.array("label")).alias("vector"))
     factors = vectors.mapInArrow(_factors(width), "interval long, rows long, vector array<double>")
-    checkpoint_root(rows.sparkSession)
-    factors = factors.repartitionByRange(chunks, "interval").sortWithinPartitions("interval").checkpoint()
+    factors = cut_lineage(factors.repartitionByRange(chunks, "interval").sortWithinPartitions("interval"))
 
     maps = factors.mapInArrow(_combined_maps(steps, width), "chunk long, step_size double, map binary").collect()
     starts: dict[int, dict[float, np.ndarray]] = {}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from souk.operators import ratings as ops
 from souk.operators import standin_ranking as standin
+from souk.operators.item_similarity import similar_items
 from souk.sources import movies as src
 from souk.sources.tables import read_table
 
@@ -117,6 +118,24 @@ SELECT count(*) AS users, avg(ap) AS map FROM ap
 """
 
 
+SIMILAR_MOVIES_SQL = """
+WITH latest AS (
+  SELECT user_id, item_id, arg_max(rating, {'at': rated_at, 'r': rating}) AS rating
+  FROM movie_ratings WHERE rating IS NOT NULL GROUP BY user_id, item_id
+), norms AS (SELECT item_id, sum(rating * rating) AS squares FROM latest GROUP BY item_id)
+, pairs AS (
+  SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS common_users, sum(a.rating * b.rating) AS product
+  FROM latest a JOIN latest b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL HAVING count(*) >= 5
+), scored AS (
+  SELECT p.item_id, similar_item_id, common_users, round(product / sqrt(CAST(n.squares AS DOUBLE) * m.squares), 9) AS similarity
+  FROM pairs p JOIN norms n ON n.item_id = p.item_id JOIN norms m ON m.item_id = similar_item_id
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id) AS rank FROM scored)
+, titles AS (SELECT item_id, max(title) AS title FROM movie_titles GROUP BY item_id)
+SELECT r.item_id, CAST(rank AS INT) AS rank, similar_item_id, title, common_users, similarity
+FROM ranked r LEFT JOIN titles t ON t.item_id = similar_item_id WHERE rank <= 10
+"""
+
+
 def _ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "movie_ratings")
 
@@ -185,3 +204,10 @@ def factor_map_at_k(spark: SparkSession, table_dir: str, k: int = 2000) -> DataF
 def factor_mean_average_precision(spark: SparkSession, table_dir: str) -> DataFrame:
     ap = standin.ap_table(_ratings(spark, table_dir).select("user_id", "item_id"), _catalogue(spark, table_dir), None)
     return ap.agg(F.count(F.lit(1)).cast("bigint").alias("users"), F.avg("ap").alias("map"))
+
+
+def similar_movies(spark: SparkSession, table_dir: str, k: int = 10, min_common: int = 5) -> DataFrame:
+    """Each movie's ``k`` most alike movies by the users who rated both, with titles."""
+    similar = similar_items(_ratings(spark, table_dir), k, min_common)
+    titles = read_table(spark, table_dir, "movie_titles").groupBy(F.col("item_id").alias("similar_item_id")).agg(F.max("title").alias("title"))
+    return similar.join(titles, "similar_item_id", "left").select("item_id", "rank", "similar_item_id", "title", "common_users", "similarity")

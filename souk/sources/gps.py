@@ -23,6 +23,7 @@ from souk.functions.text import is_number
 
 FIX_KEYS = ["latitude", "longitude", "address", "device_id", "direction", "gps_time", "speed", "zhuang_tai"]
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+BODY_END = "end of body"
 
 ENVELOPE_SCHEMA = T.StructType([T.StructField("server_time", T.StringType()), T.StructField("value", T.StringType())])
 FIX_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in FIX_KEYS])
@@ -42,8 +43,9 @@ def tag_payloads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     value_text = env["value"]
     fixes = F.from_json(value_text, T.ArrayType(T.StringType()))
     server_time = parse_time(env["server_time"])
-    # The JSON reader stops at the closing brace, so text after it must be looked for.
-    parsed = server_time.isNotNull() & fixes.isNotNull() & F.col(body_col).rlike(r"\}\s*$")
+    # The JSON reader stops at the closing brace. As the first of two elements, only a whole value is followed by the second.
+    whole = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit(f',"{BODY_END}"]')), T.ArrayType(T.StringType()))
+    parsed = server_time.isNotNull() & fixes.isNotNull() & F.coalesce(F.get(whole, 1) == BODY_END, F.lit(False))
     keep = [c for c in payloads.columns if c != body_col]
     return payloads.select(*keep, server_time.alias("server_time"), fixes.alias("fix_texts"), parsed.alias("parsed"))
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk.functions import geo as g
+from souk.operators.tracks import track_gaps
 from souk.plans import geo as plans
 from souk.sources import gps
 from tests.compare import assert_same_rows
@@ -46,6 +47,7 @@ def test_golden_points(spark):
         (plans.wgs84_to_gcj02, plans.WGS84_TO_GCJ02_SQL),
         (plans.gcj02_to_bd09, plans.GCJ02_TO_BD09_SQL),
         (plans.wgs84_to_bd09, plans.WGS84_TO_BD09_SQL),
+        (plans.position_track_gaps, plans.POSITION_TRACK_GAPS_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -201,3 +203,24 @@ def test_coordinates_and_bodies_must_be_well_formed(spark):
     bodies = [body % '"NaN"', body % '"39.9d"', body % '"Infinity"', body % "39.9" + " and more", body % "39.9", body % '"39.9"' + " "]
     found = gps.flatten_feed(spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")).collect()
     assert [(r.payload_id, r.latitude) for r in sorted(found)] == [(4, 39.9), (5, 39.9)]
+
+
+def test_track_gaps_at_the_threshold_and_across_slots(spark):
+    """Made-up fixes: exactly the threshold is no gap, and empty slots in between make no difference."""
+    at = [datetime(2026, 5, 4, 0, 0, s) for s in (0, 3, 4, 14, 25)] + [None]
+    rows = [("7", "a", t) for t in at] + [("000000000000000", plate, t) for plate in ("b", None) for t in (at[0], at[4])]
+    gaps = track_gaps(spark.createDataFrame(rows, "device_id string, target_id string, gps_time timestamp"), threshold_seconds=10)
+    expected = {("7", "7", at[3], at[4], 11), ("000000000000000", "b", at[0], at[4], 25)}
+    assert {tuple(r) for r in gaps.collect()} == expected
+    with pytest.raises(ValueError):
+        track_gaps(spark.createDataFrame(rows, "device_id string, target_id string, gps_time timestamp"), 0)
+
+
+def test_only_a_whole_json_body_counts(spark):
+    """Made-up bodies with text after the JSON value, also text that ends in a brace."""
+    fix = '{"latitude":1,"longitude":2,"address":"","device_id":"7","direction":"","gps_time":"","speed":"","zhuang_tai":""}'
+    body = '{"server_time":"2026-05-04 00:00:00","value":[' + fix + "]}"
+    bodies = [body, f" {body}\n", f"{body} junk }}", f"{body}{body}", f"{body},{body}", f"{body}] }}", body[:-1], "", None]
+    payloads = spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")
+    assert {r.payload_id for r in gps.flatten_feed(payloads).collect()} == {0, 1}
+    assert {r.payload_id for r in gps.bad_bodies(payloads).collect()} == set(range(2, 9))

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from souk.operators.item_similarity import similar_items
 from souk.plans import movies as plans
 from tests.compare import assert_same_rows
 
@@ -22,6 +23,7 @@ SQL_CASES = [
     (plans.factor_ap_at_k, plans.FACTOR_AP_AT_K_SQL),
     (plans.factor_map_at_k, plans.FACTOR_MAP_AT_K_SQL),
     (plans.factor_mean_average_precision, plans.FACTOR_MEAN_AVERAGE_PRECISION_SQL),
+    (plans.similar_movies, plans.SIMILAR_MOVIES_SQL),
 ]
 
 
@@ -55,3 +57,10 @@ def test_text_readers_round_trip(spark, sf_mid, scratch):
     got = sorted(src.read_ratings(spark, path).collect())
     expected = sorted((r.user_id, r.item_id, float(r.rating)) for r in ratings.filter("rating IS NOT NULL").collect())
     assert [tuple(r) for r in got] == expected
+
+
+def test_active_users_in_parts_give_the_same_similar_items(spark, sf_mid):
+    ratings = spark.read.parquet(f"{sf_mid}/movie_ratings.parquet")
+    whole = sorted(similar_items(ratings, min_common=3).collect())
+    assert whole and sorted(similar_items(ratings, min_common=3, part_ratings=4).collect()) == whole
+    assert similar_items(ratings.limit(0)).count() == 0
