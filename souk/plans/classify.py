@@ -10,6 +10,7 @@ tests.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from souk.operators import classifiers as clf
 from souk.operators import features as feat
 from souk.operators import linear_gd as gd
 from souk.operators import naive_bayes as nb
-from souk.session import work_dir
+from souk.session import cut_lineage, work_dir
 from souk.sources import pages
 from souk.sources.tables import read_table
 
@@ -304,37 +305,70 @@ def _fit_in_parallel(fits):
         return list(pool.map(lambda f: f(), fits))
 
 
-def _four_model_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Training predictions of the four classifiers, tagged by model, in one DataFrame."""
-    clean = _clean(spark, table_dir)
+def _four_model_predictions(clean: DataFrame, rows: DataFrame) -> DataFrame:
+    """Predictions and raw scores of four classifiers fitted on ``clean`` for ``rows``, tagged by model."""
     logistic, svm, tree = _fit_in_parallel([
         lambda: clf.fit_logistic(clean),
         lambda: clf.fit_svm(clean),
         lambda: clf.fit_tree(clean),
     ])
-    clamped = feat.clamp_negatives(clean)
-    parts = [
-        clf.linear_predictions(logistic, clean).select(F.lit("logistic").alias("model"), "label", "prediction"),
-        clf.linear_predictions(svm, clean).select(F.lit("svm").alias("model"), "label", "prediction"),
-        _nb_predictions(clamped).select(F.lit("naive_bayes").alias("model"), "label", "prediction"),
-        clf.tree_predictions(tree, clean).select(F.lit("tree").alias("model"), "label", "prediction"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bayes = nb.fit(feat.clamp_negatives(clean))
+    by_bayes = feat.clamp_negatives(rows).select("label", bayes.predict_column().alias("prediction"), bayes.log_odds().alias("score"))
+    linear = [(name, clf.linear_predictions(model, rows).withColumnRenamed("margin", "score")) for name, model in (("logistic", logistic), ("svm", svm))]
+    parts = [*linear, ("naive_bayes", by_bayes), ("tree", clf.tree_predictions(tree, rows).withColumnRenamed("probability", "score"))]
+    return reduce(DataFrame.unionByName, [part.select(F.lit(name).alias("model"), "label", "prediction", "score") for name, part in parts])
+
+
+def _training_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
+    clean = cut_lineage(_clean(spark, table_dir))  # cleaned once for all fits
+    return _four_model_predictions(clean, clean)
 
 
 def classifier_comparison_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    counts = bm.confusion(_four_model_predictions(spark, table_dir), ["model"])
+    counts = bm.confusion(_training_predictions(spark, table_dir), ["model"])
     return bm.areas(counts, ["model"]).select("model", "pr", "roc")
 
 
 def classifier_accuracy_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    counts = bm.confusion(_four_model_predictions(spark, table_dir), ["model"])
+    counts = bm.confusion(_training_predictions(spark, table_dir), ["model"])
     return bm.accuracy(counts, ["model"]).select("model", "n", "correct", "accuracy")
 
 
+def classifier_holdout_report(spark: SparkSession, table_dir: str, every: int = 5) -> DataFrame:
+    """Accuracy and areas under the curves of raw scores of the four classifiers, on lines they did not see.
+
+    Lines whose number ``every`` divides are held out. Without such a line there
+    is nothing to report.
+    """
+    clean = cut_lineage(_clean(spark, table_dir))
+    held_out = F.col("line_no") % every == 0
+    training, evaluation = clean.filter(~held_out), clean.filter(held_out)
+    # A model that knows one label only scores all lines alike.
+    scored = _four_model_predictions(training, evaluation).fillna(0.0, ["score"])
+    counts = bm.accuracy(bm.confusion(scored, ["model"]), ["model"])
+    report = counts.join(bm.score_areas(scored), "model")
+    return report.select("model", F.lit(training.count()).alias("train_rows"), F.col("n").alias("eval_rows"), "accuracy", "roc", "pr")
+
+
+def label_new_pages(spark: SparkSession, table_dir: str, every: int = 5, model_path: str | None = None) -> DataFrame:
+    """Fit naive Bayes, store it under ``model_path``, load it again and label the pages it has not seen.
+
+    Lines whose number ``every`` divides count as new: their label is not read.
+    ``score`` is how much label 1 scores above label 0.
+    """
+    new = F.col("line_no") % every == 0
+    path = model_path or work_dir(spark, "naive_bayes_model")
+    nb.fit(_clamped(spark, table_dir).filter(~new)).save(spark, path)
+    return label_pages(_lines(spark, table_dir).filter(new), path)
+
+
+def label_pages(lines: DataFrame, model_path: str) -> DataFrame:
+    """Label ``lines`` (``line_no``, ``line``) with a stored model; lines that do not parse are left out."""
+    model = nb.load(lines.sparkSession, model_path)
+    rows = feat.clamp_negatives(pages.clean_new_lines(lines))
+    return rows.select("line_no", model.predict_column().alias("prediction"), model.log_odds().alias("score"))
+
+
 def _gd_roc_rows(data: DataFrame, labels: list[tuple[str, float, list[float]]]) -> DataFrame:
     """ROC/PR of each (parameter, value, weights) candidate over ``data``, in one aggregate.
 

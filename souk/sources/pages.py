@@ -55,8 +55,11 @@ def _clean(field: Column) -> Column:
     return F.regexp_replace(field, '"', "")
 
 
-def tag_labeled_lines(lines: DataFrame, n_fields: int = N_FIELDS, line_col: str = "line") -> DataFrame:
-    """line_no, category, label, features, valid and reason for every line."""
+def tag_labeled_lines(lines: DataFrame, n_fields: int = N_FIELDS, line_col: str = "line", labeled: bool = True) -> DataFrame:
+    """line_no, category, label, features, valid and reason for every line.
+
+    Without ``labeled`` the last field may hold anything, and the label is null.
+    """
     fields = F.transform(split_all(F.col(line_col), "\t"), _clean)
     feats = F.slice(fields, FIRST_FEATURE + 1, n_fields - FIRST_FEATURE - 1)
     label_text = F.element_at(fields, -1)
@@ -67,14 +70,14 @@ def tag_labeled_lines(lines: DataFrame, n_fields: int = N_FIELDS, line_col: str
         F.when(F.col(line_col).isNull(), F.lit("null line"))
         .when(~width_ok, F.concat(F.lit("expected "), F.lit(str(n_fields)), F.lit(" fields, found "), F.size(fields).cast("string")))
         .when(~feats_ok, F.lit("non-numeric feature"))
-        .when(~label_ok, F.lit("label is not 0 or 1"))
+        .when(~label_ok & F.lit(labeled), F.lit("label is not 0 or 1"))
     )
     features = F.transform(feats, lambda x: F.when(x == "?", F.lit(0.0)).otherwise(x.try_cast("double")))
     valid = reason.isNull()
     return lines.select(
         "line_no",
         F.when(valid, F.get(fields, CATEGORY_FIELD)).alias("category"),
-        F.when(valid, label_text.cast("double")).alias("label"),
+        F.when(valid & F.lit(labeled), label_text.try_cast("double")).alias("label"),
         F.when(valid, features).alias("features"),
         valid.alias("valid"),
         reason.alias("reason"),
@@ -86,6 +89,11 @@ def clean_lines(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
     return tag_labeled_lines(lines, n_fields).filter("valid").select("line_no", "category", "label", "features")
 
 
+def clean_new_lines(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
+    """line_no, category and features of lines without a label, valid but for that."""
+    return tag_labeled_lines(lines, n_fields, labeled=False).filter("valid").select("line_no", "category", "features")
+
+
 def rejected_lines(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
     """line_no and reason of the lines that are set aside."""
     return tag_labeled_lines(lines, n_fields).filter(~F.col("valid")).select("line_no", "reason")

@@ -1,7 +1,8 @@
 """Exactly-once landing of micro-batches into one or more tables.
 
 Each micro-batch is written with ``foreachBatch`` into a folder named after
-its batch id (``<table>/batch_id=<n>``), overwriting that folder. A batch that
+its batch id (``<table>/batch_id=<n>``, or ``<table>/day=<d>/batch_id=<n>`` for
+a table partitioned by day), overwriting that folder. A batch that
 Spark replays after a failure (same id, same data, recorded in the
 checkpoint's offset log) therefore replaces its own earlier, possibly
 partial, output instead of adding to it, and the checkpoint's commit log
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from souk.session import has_files
@@ -28,8 +30,8 @@ def land_batch(outputs: dict[str, Callable[[DataFrame, int], DataFrame]], root:
                partition_by: dict[str, list[str]] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing every output of one batch under its batch id.
 
-    ``partition_by`` optionally names, per output, columns to partition the
-    batch's folder by, so readers can prune by them.
+    ``partition_by`` optionally names, per output, columns whose folders come
+    before those of the batches, so readers list and open only what they need.
     """
     partition_by = partition_by or {}
 
@@ -40,8 +42,10 @@ def land_batch(outputs: dict[str, Callable[[DataFrame, int], DataFrame]], root:
                 out = make(batch, batch_id)
                 cols = partition_by.get(table)
                 if cols:
-                    # One file per partition value per batch instead of one per task and value.
-                    out.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(batch_folder(root, table, batch_id))
+                    # Few files per value, but a large value spreads over tasks. A replay hits the same folders again.
+                    dealt = out.hint("rebalance", *cols).withColumn("batch_id", F.lit(batch_id))
+                    writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                    writer.partitionBy(*cols, "batch_id").parquet(f"{root.rstrip('/')}/{table}")
                 else:
                     out.write.mode("overwrite").parquet(batch_folder(root, table, batch_id))
         finally:
@@ -50,6 +54,14 @@ def land_batch(outputs: dict[str, Callable[[DataFrame, int], DataFrame]], root:
     return write
 
 
+def run_batches(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass everything available now to ``step`` batch by batch, then stop; a later run goes on from the checkpoint."""
+    query = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def start_landing(stream: DataFrame, outputs: dict[str, Callable[[DataFrame, int], DataFrame]], root: str, checkpoint: str,
                   available_now: bool = True, processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
     """Start a query landing ``outputs`` of every micro-batch under ``root``."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
+import random
 
 import numpy as np
 import pytest
@@ -216,3 +218,56 @@ def test_no_valid_line(spark, tmp_path):
     assert plans.standardize_features(spark, str(tmp_path)).collect() == []
     row = plans.accuracy(spark, str(tmp_path)).collect()[0]
     assert (row.n, row.accuracy) == (0, None)
+
+
+def _plain_areas(rows):
+    """ROC area over all pairs, and the precision-recall area from the definition."""
+    ones, zeros = [s for s, y in rows if y == 1], [s for s, y in rows if y == 0]
+    if not ones or not zeros:
+        return None, None
+    roc = sum((a > b) + (a == b) / 2 for a in ones for b in zeros) / (len(ones) * len(zeros))
+    points = []
+    for cut in sorted({s for s, _ in rows}, reverse=True):
+        above = [y for s, y in rows if s >= cut]
+        points.append((sum(above) / len(ones), sum(above) / len(above)))
+    points.insert(0, (0.0, points[0][1]))
+    return roc, sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in itertools.pairwise(points))
+
+
+def test_areas_of_raw_scores_equal_all_pairs(spark):
+    """Made-up scores with many ties, spread over ranges; one model sees one label only."""
+    rng = random.Random(8)
+    rows = [("ties", float(rng.randint(0, 9)), float(rng.random() < 0.4)) for _ in range(300)]
+    rows += [("spread", rng.gauss(y, 1), y) for y in (0.0, 1.0) for _ in range(200)] + [("one label", 1.0, 1.0), ("one label", 2.0, 1.0)]
+    found = bm.score_areas(spark.createDataFrame(rows, "model string, score double, label double")).collect()
+    assert len(found) == 3
+    for r in found:
+        expected = _plain_areas([(s, y) for m, s, y in rows if m == r.model])
+        assert (r.roc, r.pr) == (expected if None in expected else pytest.approx(expected, rel=1e-12))
+
+
+def test_holdout_report_and_stored_model(spark, sf_mid, scratch):
+    report = {r.model: r for r in plans.classifier_holdout_report(spark, sf_mid).collect()}
+    assert report.keys() == {"logistic", "svm", "naive_bayes", "tree"}
+    clamped = plans.clamp_features(spark, sf_mid)
+    training = clamped.filter("line_no % 5 <> 0")
+    path = os.path.join(scratch, "model")
+    labels = {r.line_no: r for r in plans.label_new_pages(spark, sf_mid, model_path=path).collect()}
+    model, stored = nb.fit(training), nb.load(spark, path)
+    assert stored == model
+    truth = clamped.filter("line_no % 5 = 0").select("line_no", "label", model.predict_column().alias("p"), model.log_odds().alias("s")).collect()
+    assert {r.line_no: (r.p, r.s) for r in truth}.items() <= {k: (r.prediction, r.score) for k, r in labels.items()}.items()
+    bayes = report["naive_bayes"]
+    assert (bayes.train_rows, bayes.eval_rows) == (training.count(), len(truth))
+    assert bayes.accuracy == pytest.approx(sum(r.p == r.label for r in truth) / len(truth))
+    assert (bayes.roc, bayes.pr) == pytest.approx(_plain_areas([(r.s, r.label) for r in truth]), rel=1e-9)
+
+
+def test_new_pages_need_no_label(spark, sf_mid, scratch):
+    """Made-up labels: whatever stands in the last field, the page is labeled alike."""
+    path = os.path.join(scratch, "model")
+    nb.fit(plans.clamp_features(spark, sf_mid)).save(spark, path)
+    good = "\t".join(["u", "1", "text", "news", *["1.5"] * 22])
+    lines = [f"{good}\t{label}" for label in ("0", "1", "?", "", "spam")] + [good, "", None]
+    rows = plans.label_pages(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string"), path).collect()
+    assert {r.line_no for r in rows} == set(range(5)) and len({(r.prediction, r.score) for r in rows}) == 1
