@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-REVENUE_TYPE = T.DecimalType(38, 2)
+# Sums in reports; one that does not fit ends the job with an error.
+REVENUE_TYPE = T.DecimalType(22, 2)
 
 # Lowest two bits of grouping_id() over (*by, "product", "buyer"): a set that groups by product
 # aggregates buyer away (bit 0 set); a set that groups by buyer sets bit 1.
@@ -135,3 +136,19 @@ def approx_distinct_buyers_by_window(purchases: DataFrame, time_col: str = "rece
         )
         .select(F.col("w.start").alias("window_start"), "purchases", "approx_buyers")
     )
+
+
+def buyer_spend_percentiles(purchases: DataFrame, percentiles: tuple[float, ...] = (0.25, 0.5, 0.75, 0.9, 0.99), rank_error: float = 0.001) -> DataFrame:
+    """Per UTC day of ``received_at`` and percentile: distinct buyers and about what such a buyer spent.
+
+    Spend per buyer is exact. Its percentiles come from sketches of bounded size
+    that tasks merge; the rank of an estimate is off by ``rank_error`` of the
+    buyers at most.
+    """
+    wanted = sorted(percentiles)
+    spent = purchases.groupBy(F.to_date("received_at").alias("day"), "buyer").agg(F.sum("price").cast(REVENUE_TYPE).alias("spend"))
+    estimates = F.percentile_approx("spend", wanted, int(1 / rank_error)).alias("estimates")
+    days = spent.groupBy("day").agg(F.count("*").alias("buyers"), estimates)
+    rows = days.select("day", "buyers", F.posexplode("estimates").alias("place", "spend"))
+    percentile = F.get(F.array(*[F.lit(float(p)) for p in wanted]), F.col("place"))
+    return rows.select("day", percentile.alias("percentile"), "buyers", "spend")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import purchases as ops
-from souk.sources.purchases import format_purchase_line, invalid_purchase_lines, parse_purchases, tag_purchase_lines
+from souk.session import work_dir
+from souk.sources.purchases import TABLE_PRICE_TYPE, format_purchase_line, invalid_purchase_lines, parse_purchases, tag_purchase_lines
 from souk.sources.tables import read_table
 
 # Valid purchase lines of purchase_feed, as SQL (DuckDB dialect).
@@ -87,9 +88,14 @@ def purchase_file_report(spark: SparkSession, table_dir: str, strict: bool = Fal
     return ops.purchase_report(tagged)
 
 
-def read_purchases(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Typed purchases (seq, received_at, buyer, product, price) of the valid lines."""
-    return parse_purchases(_feed(spark, table_dir))
+def read_purchases(spark: SparkSession, table_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed purchases (seq, received_at, buyer, product, price) of the valid lines.
+
+    The other lines are written under ``quarantine``, by default in the shared work folder.
+    """
+    feed = _feed(spark, table_dir)
+    invalid_purchase_lines(feed).write.parquet(quarantine or work_dir(spark, "purchase_quarantine"))
+    return parse_purchases(feed).withColumn("price", F.col("price").cast(TABLE_PRICE_TYPE))
 
 
 def purchase_quarantine(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
@@ -126,6 +132,11 @@ def approx_distinct_buyers_hourly(spark: SparkSession, table_dir: str) -> DataFr
     return ops.approx_distinct_buyers_by_window(parse_purchases(_feed(spark, table_dir)), "received_at", "1 hour")
 
 
+def buyer_spend_percentiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How spend is spread over the buyers of each day."""
+    return ops.buyer_spend_percentiles(parse_purchases(_feed(spark, table_dir)))
+
+
 def purchase_records(purchases: DataFrame) -> DataFrame:
     """Broker records for typed purchases: key = buyer bytes, value = the normalised line bytes."""
     return purchases.select(

@@ -20,6 +20,7 @@ from souk.sources import topics as src
 from souk.sources.purchases import tag_purchase_lines
 from souk.sources.tables import table_stream
 from souk.streaming.landing import read_landed, run_landing
+from souk.streaming.positions import current_positions, follow_positions
 
 _DISTINCT_SQL = """
 WITH recs AS (
@@ -93,3 +94,10 @@ def kafka_purchase_report(spark: SparkSession, table_dir: str, topic: str = "pur
     lines = records.select(src.value_text_or_null().alias("line"))
     report = ops.purchase_report(tag_purchase_lines(lines))
     return report.withColumnRenamed("invalid_lines", "bad_records")
+
+
+def live_vehicle_positions(spark: SparkSession, table_dir: str, topic: str = "vehicle-fixes", root: str | None = None) -> DataFrame:
+    """Each device's newest position in BD-09."""
+    root = root or work_dir(spark, "vehicle_positions")
+    follow_positions(_subscription(spark, table_dir).filter(F.col("topic") == topic), root)
+    return current_positions(spark, root)

@@ -26,6 +26,9 @@ PURCHASE_SCHEMA = T.StructType(
 
 PRICE_TYPE = T.DecimalType(28, 2)
 
+# Prices in result tables; one that does not fit ends the job with an error.
+TABLE_PRICE_TYPE = T.DecimalType(12, 2)
+
 
 def _split_fields(line: Column) -> list[Column]:
     fields = split_all(line, ",")
@@ -66,11 +69,17 @@ def tag_purchase_lines(lines: DataFrame, line_col: str = "line", strict: bool =
         "valid",
         F.when(F.col("valid"), F.col("_b")).alias("buyer"),
         F.when(F.col("valid"), F.col("_p")).alias("product"),
-        F.when(F.col("valid"), F.col("_t").try_cast(PRICE_TYPE)).alias("price"),
+        F.when(F.col("valid"), _price(F.col("_t"))).alias("price"),
     )
     return typed
 
 
+def _price(text: Column) -> Column:
+    """The exact price; one with more digits than any sum could hold must not vanish from it silently."""
+    price = text.try_cast(PRICE_TYPE)
+    return F.when(price.isNull(), F.raise_error(F.concat(F.lit("price with too many digits: "), text))).otherwise(price)
+
+
 def parse_purchases(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq", "received_at"), strict: bool = False) -> DataFrame:
     """Typed purchases from valid lines; invalid lines are dropped here.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -107,3 +109,26 @@ def test_approx_buyers_within_bounds(spark, sf_mid):
     errs = [abs(r.approx_buyers - r.exact) / r.exact for r in rows]
     assert max(errs) <= 0.25
     assert sum(e <= 0.10 for e in errs) >= 0.95 * len(errs)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_spend_percentiles_stay_within_the_rank_error(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    spent = defaultdict(lambda: defaultdict(Decimal))
+    for r in plans.read_purchases(spark, d).collect():
+        spent[r.received_at.date()][r.buyer] += r.price
+    rows = plans.buyer_spend_percentiles(spark, d).collect()
+    assert len(rows) == 5 * len(spent) and {r.day for r in rows} == spent.keys()
+    for r in rows:
+        values = spent[r.day].values()
+        assert r.buyers == len(values)
+        assert sum(v <= r.spend for v in values) >= (r.percentile - 0.01) * len(values)
+        assert sum(v >= r.spend for v in values) >= (1 - r.percentile - 0.01) * len(values)
+
+
+def test_result_types_and_too_long_prices(spark, sf_small):
+    assert dict(plans.read_purchases(spark, sf_small).dtypes)["price"] == "decimal(12,2)"
+    assert dict(plans.total_revenue(spark, sf_small).dtypes)["revenue"] == "decimal(22,2)"
+    line = spark.createDataFrame([("ann,pen," + "9" * 40,)], "line string")  # made up: no sum could hold this price
+    with pytest.raises(Exception, match="too many digits"):
+        tag_purchase_lines(line).collect()
