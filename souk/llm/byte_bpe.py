@@ -17,11 +17,14 @@ import heapq
 import os
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import islice
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.shingles import slices
@@ -36,8 +39,8 @@ ID = struct.Struct("<I")
 # The single bytes, and the empty cell at 256.
 BYTES = [bytes([k]) for k in range(256)] + [b""]
 
-# Characters of pieces that a worker remembers before it starts afresh.
-MEMORY_BYTES = 4_000_000
+# Characters of pieces that a worker remembers before it forgets the older half.
+MEMORY_CHARS = 9_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -108,10 +111,14 @@ class MergeReplay:
                         note(with_left, left)
                     if with_right is not None:
                         note(with_right, at)
-                    lowest = min((r, p) for r, p in ((with_left, left), (with_right, at), (rank, -1)) if r is not None)
-                    if lowest[0] == rank:
+                    lowest = rank
+                    if with_right is not None and with_right < lowest:
+                        lowest = with_right
+                    if with_left is not None and with_left <= lowest:
+                        lowest, at = with_left, left
+                    if lowest == rank:
                         break
-                    rank, at = lowest  # this piece now has a merge of lower rank, which goes first
+                    rank = lowest  # this piece now has a merge of lower rank, which goes first
                     token = self.tokens[rank]
         for i, start in zip(todo, starts.tolist(), strict=True):
             at, ids = start, []
@@ -127,7 +134,7 @@ class MergeReplay:
 
 
 class TextCoder:
-    """Encodes whole texts; remembers pieces between batches up to ``MEMORY_BYTES``."""
+    """Encodes whole texts; remembers pieces between batches up to ``MEMORY_CHARS``."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.replay = MergeReplay(ranks)
@@ -139,8 +146,10 @@ class TextCoder:
         """The pieces of each text, all of them known from then on."""
         pieces = [self.split(text) for text in texts]
         wanted = set().union(*pieces)
-        if self.size > MEMORY_BYTES:
-            self.known, self.size = {}, 0
+        if self.size > MEMORY_CHARS:
+            for piece in list(islice(self.known, len(self.known) // 2)):
+                self.size -= len(piece)
+                del self.known[piece]
         fresh = list(wanted.difference(self.known))
         self.known.update(zip(fresh, self.replay.encode([p.encode() for p in fresh]), strict=True))
         self.size += sum(map(len, fresh))
@@ -151,28 +160,48 @@ class TextCoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4").tolist() for pieces in self.pieces(texts)]
 
 
+# The coder that this worker used last, kept from task to task.
+_last_coder: dict[str, TextCoder] = {}
+
+
+def _coder_of_worker(name: str, ranks: Broadcast, pattern: str) -> TextCoder:
+    if name not in _last_coder:
+        _last_coder.clear()
+        _last_coder[name] = TextCoder(ranks.value, pattern)
+    return _last_coder[name]
+
+
+def coded_text(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """Token ids of a text and the bytes that they stand for, as ``token_ids`` and ``decoded`` of one column.
+
+    A null text counts as an empty one: no ids, no bytes. Only the text enters
+    the Python workers. ``rank_file`` is read where the job starts and its
+    content sent to the tasks, so executors need no copy of the file.
+    """
+    ranks = SparkSession.active().sparkContext.broadcast(load_ranks(rank_file))
+    name = uuid4().hex
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def code(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder_of_worker(name, ranks, pattern)
+        for texts in columns:
+            coded = [_coded(part.column("text"), coder) for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
+            yield pa.concat_arrays(coded) if coded else pa.nulls(0, pa.string())
+
+    return code(F.coalesce(text, F.lit("")))
+
+
+def _coded(texts: pa.Array, coder: TextCoder) -> pa.StructArray:
+    ids = coder.encode(texts.to_pylist())
+    return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(map(coder.replay.decode, ids), pa.binary())], ["token_ids", "decoded"])
+
+
 def encode_texts(texts: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, keep: str = "doc_id") -> DataFrame:
-    """Encode ``text`` of each row and decode the ids again.
+    """The column ``keep``, ``token_ids`` and ``decoded`` of each row, as :func:`coded_text` has them.
 
-    Returns the column ``keep``, ``token_ids`` (array of int) and ``decoded`` (the
-    bytes that the ids stand for). A null text counts as an empty one: no ids,
-    no bytes. Repeated rows give repeated results; other columns are ignored.
-    ``rank_file`` is read where the job starts and its content sent to the
-    tasks, so executors need no copy of the file.
+    Repeated rows give repeated results; other columns are ignored.
     """
-    ranks = texts.sparkSession.sparkContext.broadcast(load_ranks(rank_file))
-    kept_type = texts.schema[keep].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = TextCoder(ranks.value, pattern)
-        for batch in batches:
-            for part in slices(batch):
-                ids = coder.encode(part.column("text").to_pylist())
-                decoded = pa.array(map(coder.replay.decode, ids), pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(keep), pa.array(ids, pa.list_(pa.int32())), decoded], [keep, "token_ids", "decoded"])
-
-    rows = texts.select(keep, F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, f"{keep} {kept_type}, token_ids array<int>, decoded binary")
+    return texts.select(keep, coded_text(F.col("text"), rank_file, pattern).alias("coded")).select(keep, "coded.*")
 
 
 def token_digests(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
