@@ -1,7 +1,8 @@
 """Web pages made up for training, with their main text marked.
 
 ``data-main`` on an element marks it and all inside as main text, and
-``data-main="no"`` takes a part out again.
+``data-main="no"`` takes a part out again. Ten pages are written out; short
+ones follow for every usual name of a content element and of what surrounds it.
 """
 
 _MENU = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us</a>'
@@ -11,7 +12,7 @@ _SIDE = "Read also: ten gardens worth a visit this spring, chosen by our readers
 _TITLE = "How the upper gates were opened on the third day of rain"
 _MIDDLE = "The wardens met at noon and chose to wait for one more hour."
 
-LABELLED_PAGES = [
+_WRITTEN_PAGES = [
     f'<html><head><title>x</title></head><body><nav><ul><li><a href="/1">Rain</a></li><li><a href="/2">Gates</a></li></ul></nav><div class="ad">{_MIDDLE}</div><article data-main><h1>{_TITLE}</h1><p><b>{_TITLE}<br><p>{_MIDDLE}</p><p>So they did.</p>'
     f"<p>{_LONG}</p><p>{_MIDDLE}</p></article><footer>&copy; {_MIDDLE}</footer></body></html>",
     f'<body><header><p>{_MIDDLE}</p></header><main data-main><article><h1>{_TITLE}</h1><h2>Rain</h2><p>{_MIDDLE}</p><p>{_TITLE}</p><p>No.</p></article></main><aside><p>{_MIDDLE}</p><p>{_LONG}</p></aside><footer><div>{_TITLE}</div><p>{_NEXT}</p></footer></body>',
@@ -30,3 +31,38 @@ LABELLED_PAGES = [
     f'<body><div class="breadcrumb breadcrumbs">{_MENU}</div><article data-main><div><h2>Gates</h2><p>{_NEXT}</p></div><div><p>Yes.</p><p>{_LONG}</p></div><footer data-main="no"><p>Filed under floods by our own reporter</p></footer><nav data-main="no">{_MENU}</nav>'
     f'<div class="ads sponsored" data-main="no"><p>{_SIDE}</p></div><section class="reader comments responses" data-main="no"><article class="comment"><p>{_NEXT}</p></article></section></article><div class="alert notice"><p>This site will be closed for repairs on Sunday from noon to four.</p></div></body>',
 ]
+
+# Usual class names of elements that hold the article, and of those that do not.
+CONTENT_NAMES = "content post article story entry main text body".split()
+OTHER_NAMES = (
+    "advertisement ad ads advert promo sponsored banner sidebar widget menu navbar breadcrumb header footer cookie notice alert "
+    "newsletter subscribe share social related more-stories recommended comments responses disqus"
+).split()
+
+_LINK = '<a href="/7">%s</a>'
+_BODIES = [
+    f"<p>{_MIDDLE}</p>",
+    f"<p>{_LONG}</p>",
+    f"<p>{_MIDDLE} {_TITLE}.</p><p>{_MIDDLE} So they did.</p>",
+    f"<h2>{_LINK % _TITLE}</h2><p>{_NEXT}</p><p>{_LINK % _MIDDLE}</p><ul><li>{_LINK % 'Gates'}</li><li>{_LINK % 'The lower meadow'}</li></ul>",
+    f"<h1>{_TITLE}</h1><div>{_MIDDLE}</div><p>{_LINK % _MIDDLE}</p>",
+    _MIDDLE,
+]
+_OTHERS = [f"<p>{_SIDE}</p>", _MIDDLE, f"<h3>More</h3><article><h2>{_TITLE}</h2><p>{_LONG}</p></article>", f"<ul><li>{_LINK % _TITLE}</li></ul><p>{_NEXT}</p>"]
+
+
+def _short_pages() -> list[str]:
+    """Each other name once inside and once beside the content, with every kind of content element in turn."""
+    holders = [(f'div class="{name}"', "div") for name in CONTENT_NAMES] + [("article", "article"), ("main", "main"), ('section id="content"', "section")]
+    pages = []
+    for k in range(2 * len(OTHER_NAMES)):
+        start, end = holders[k % len(holders)]
+        body = _BODIES[k % len(_BODIES)]
+        other = f'<div class="{OTHER_NAMES[k % len(OTHER_NAMES)]}" data-main="no">{_OTHERS[k // 2 % len(_OTHERS)]}</div>'
+        within, beside = (other, "") if k < len(OTHER_NAMES) else ("", other)
+        menu = f"<nav>{_MENU}</nav>" if k % 3 else ""
+        pages.append(f"<body>{menu}<{start} data-main>{body}{within}</{end}>{beside}</body>")
+    return pages
+
+
+LABELLED_PAGES = [*_WRITTEN_PAGES, *_short_pages()]

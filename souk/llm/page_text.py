@@ -1,8 +1,8 @@
 """Main text of web pages by a probabilistic model over the DOM tree.
 
 Each block element is a node that is either content or not. Its tag, the words
-of its class and id, its share of link text and the length of its text speak
-for one of the two; potentials between parent and child let neighbours agree.
+of its class and id, those of the elements around it, its share of link text and
+the length of its text speak for one of the two; potentials between parent and child let neighbours agree.
 Sum-product messages, once up and once down the tree, give the exact content
 probability of every node. The weights are learned from labelled pages.
 """
@@ -38,15 +38,17 @@ IN_HEAD = set("html head title script style noscript template meta link base".sp
 EMPTY = set("br hr img input meta link base col embed source track wbr area param".split())
 # An opening tag ends an open element of these kinds, up to the nearest container.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
+# Elements that tell about all text inside them.
+SECTIONS = set("article main nav aside header footer form dialog menu".split())
 WORD = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "cues", "chars", "linked", "label")
+    __slots__ = ("tag", "parent", "cues", "around", "chars", "linked", "label")
 
-    def __init__(self, tag: str, parent: int, cues: tuple[str, ...], label: bool | None):
-        self.tag, self.parent, self.cues, self.label = tag, parent, cues, label
+    def __init__(self, tag: str, parent: int, cues: tuple[str, ...], around: frozenset[str], label: bool | None):
+        self.tag, self.parent, self.cues, self.around, self.label = tag, parent, cues, around, label
         self.chars = self.linked = 0
 
 
@@ -76,7 +78,7 @@ class Page(HTMLParser):
 
     def read(self, html: str) -> None:
         self.reset()
-        self.nodes = [Node("page", -1, (), False)]
+        self.nodes = [Node("page", -1, (), frozenset(), False)]
         self.open = [0]
         self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
@@ -144,7 +146,8 @@ class Page(HTMLParser):
                     label = value != "no"
                 elif name in ("class", "id", "role", "itemprop") and value:
                     cues += WORD.findall(value.lower())
-            self.nodes.append(Node(tag, self.open[-1], tuple(cues), label))
+            outer = self.nodes[self.open[-1]]
+            self.nodes.append(Node(tag, self.open[-1], tuple(cues), _around(outer.around, outer.tag, outer.cues), label))
             self.open.append(len(self.nodes) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -177,12 +180,18 @@ def node_features(node: Node) -> tuple[str, ...]:
     """What speaks for or against a node's text, as names."""
     size = "none" if not node.chars else "short" if node.chars < 40 else "middle" if node.chars < 160 else "long"
     links = "links" if node.chars and 2 * node.linked > node.chars else "text"
-    return _features(node.tag, node.cues, size, links)
+    return _features(node.tag, node.cues, node.around, size, links)
 
 
 @lru_cache(100_000)
-def _features(tag: str, cues: tuple[str, ...], size: str, links: str) -> tuple[str, ...]:
-    return ("every", f"tag {tag}", f"{size} {links}", *(f"cue {cue}" for cue in sorted(set(cues))))
+def _features(tag: str, cues: tuple[str, ...], around: frozenset[str], size: str, links: str) -> tuple[str, ...]:
+    return ("every", f"tag {tag}", f"{size} {links}", *(f"cue {cue}" for cue in sorted(set(cues))), *sorted(around))
+
+
+@lru_cache(100_000)
+def _around(outer: frozenset[str], tag: str, cues: tuple[str, ...]) -> frozenset[str]:
+    """What a node inherits from the elements around it."""
+    return outer.union([f"in {tag}"] if tag in SECTIONS else [], [f"in cue {cue}" for cue in cues])
 
 
 class PageModel:
