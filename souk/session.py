@@ -62,6 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def bound_text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Python workers take at most ``rows`` rows at a time in this session.
+
+    Spark's default of ten thousand suits narrow rows. That many whole texts
+    would lie in memory several times, in the executor and in its workers.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, so that no later step repeats the work."""
     checkpoint_root(df.sparkSession)
