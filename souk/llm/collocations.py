@@ -5,7 +5,8 @@ pieces. Two indexes, over the sequence and over its mirror image, keep the
 occurrences of a phrase as one interval each; the words before an interval
 extend the phrase to the left, those of the other index to the right. Shards
 send each phrase once with its count, the counts are summed, and only phrases
-that are frequent overall are scored.
+that are frequent overall are scored. A small filter of the frequent words keeps
+phrases with a rare word from being sent at all.
 
 A word travels as a 64-bit number of its language and bytes, a phrase as its
 last word behind the number of what stands before it.
@@ -13,24 +14,32 @@ last word behind the number of what stands before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.llm.components import saved
 from souk.llm.shingles import Words, mix, slices
+from souk.session import bound_text_batches
 from souk.sources.tables import read_table
 
 BREAKS = b".,;:!?\n\v\f\r"
 IS_BREAK = np.isin(np.arange(256), np.frombuffer(BREAKS, np.uint8))
 IS_GAP = IS_BREAK | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 
-# Text of one index, unless a single text is longer.
-SHARD_BYTES = 16_000_000
+# Text of one index, about; a single text may be longer.
+SHARD_BYTES = 20_000_000
+
+# Bits of the filter of frequent words, 8 MB whatever the vocabulary.
+FILTER_BITS = 26
+
+# Parts of a language that are ranked side by side.
+RANKING_PARTS = 16
 
 SCORE = "CAST(1000000 AS DECIMAL(7,0)) * CAST(a AS DECIMAL(15,0)) * CAST(a AS DECIMAL(15,0)) DIV (CAST({l} AS DECIMAL(18,0)) * CAST({r} AS DECIMAL(18,0)))"
 
@@ -122,20 +131,53 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([langs, pa.nulls(len(langs), pa.int64()), pa.nulls(len(langs), pa.string()), pa.array(of_row)], ["lang", "word_key", "word", "f"])
 
 
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases of two and three words of each shard with counts."""
+def _frequent_words(words: DataFrame) -> np.ndarray:
+    """A bit for each word in ``words``; others may share it, which costs time but changes nothing."""
+    place = F.col("word_key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
+    cells = words.dropna().select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
+    return bits
+
+
+def _is_frequent(numbers: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    places = (numbers & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    return (frequent[places >> 6] >> (places & 63)) & 1 == 1
+
+
+def _phrases(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Phrases of two and three frequent words of each shard with counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches):
+            yield from _phrases_of(shard, frequent.value)
+
+    return run
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring documents together, as larger indexes send fewer phrases twice."""
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        for shard in slices(batch, limit=SHARD_BYTES):
-            yield from _phrases_of(shard)
+        for part in slices(batch, limit=SHARD_BYTES):
+            waiting.append(part)
+            if sum(w.nbytes for w in waiting) >= SHARD_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
-def _phrases_of(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _phrases_of(shard: pa.RecordBatch, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     numbers, last, _ = _numbered(shard)
-    if not len(numbers):
+    # No frequent phrase holds a rare word, so each one is as good as a break.
+    kept = _is_frequent(numbers, frequent)
+    if not kept.any():
         return
-    keys, ids = np.unique(numbers, return_inverse=True)
-    sequence = np.zeros(len(ids) + int(last.sum()) + 1, np.int64)
-    sequence[np.arange(1, len(ids) + 1) + np.cumsum(last) - last] = ids + 1
+    keys, ids = np.unique(numbers[kept], return_inverse=True)
+    sequence = np.zeros(len(numbers) + int(last.sum()) + 1, np.int64)
+    sequence[(np.arange(1, len(numbers) + 1) + np.cumsum(last) - last)[kept]] = ids + 1
     index = WordIndex(sequence)
     single = index.single_words()
     added, pairs = index.extend(single, to_left=True)
@@ -177,11 +219,15 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, covered:
     byte order), ``phrase``, ``a``, ``l``, ``r``, ``n`` (all words of the language)
     and ``score``.
     """
+    bound_text_batches(docs.sparkSession)
     lang = F.coalesce("lang", F.lit("und"))
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("salt"))
     words = docs.mapInArrow(_words, "lang string, word_key long, word string, f long")
     words = saved(words.groupBy("lang", "word_key", "word").agg(F.sum("f").alias("f")).filter((F.col("f") >= min_count) | F.col("word").isNull()))
-    phrases = docs.select("text", "salt").mapInArrow(_phrases, "size int, before long, last long, a long")
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(words))
+    phrases = docs.select("text", "salt").mapInArrow(_phrases(frequent), "size int, before long, last long, a long")
+    # Shards send each phrase once, so there is nothing to sum before the shuffle.
+    phrases = phrases.repartition("size", "before", "last")
     phrases = saved(phrases.groupBy("size", "before", "last").agg(F.sum("a").alias("a")).filter(F.col("a") >= min_count))
 
     def word(k: int) -> DataFrame:
@@ -202,8 +248,11 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, covered:
     cut = [F.when(later, b).otherwise(a).alias(name) for a, b, name in ((F.col("f1"), F.col("f12"), "l"), (F.col("f23"), F.col("f3"), "r"), (first, second, "score"))]
     of_three = of_three.select("lang", F.concat_ws(" ", "w1", "w2", "w3").alias("phrase"), "a", *cut)
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
-    ranked = of_two.union(of_three).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    # First the best of each part of a language, then the best of those.
+    ranked = of_two.union(of_three).withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
     totals = words.filter("word IS NULL").select("lang", F.col("f").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
