@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.shingles import slices
+from souk.session import bound_text_batches
 from souk.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,7 +41,7 @@ ID = struct.Struct("<I")
 BYTES = [bytes([k]) for k in range(256)] + [b""]
 
 # Characters of pieces that a worker remembers before it forgets the older half.
-MEMORY_CHARS = 9_000_000
+MEMORY_CHARS = 2_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -178,7 +179,9 @@ def coded_text(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Co
     the Python workers. ``rank_file`` is read where the job starts and its
     content sent to the tasks, so executors need no copy of the file.
     """
-    ranks = SparkSession.active().sparkContext.broadcast(load_ranks(rank_file))
+    spark = SparkSession.active()
+    bound_text_batches(spark)
+    ranks = spark.sparkContext.broadcast(load_ranks(rank_file))
     name = uuid4().hex
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
@@ -187,6 +190,7 @@ def coded_text(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Co
         for texts in columns:
             coded = [_coded(part.column("text"), coder) for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
             yield pa.concat_arrays(coded) if coded else pa.nulls(0, pa.string())
+        pa.default_memory_pool().release_unused()  # other stages run in the same worker
 
     return code(F.coalesce(text, F.lit("")))
 

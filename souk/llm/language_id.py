@@ -13,17 +13,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.shingles import Words, slices
+from souk.session import bound_text_batches
 from souk.sources.tables import read_table
 
 UNDETERMINED = "und"
 TABLE = 1 << 17
 
-# Texts per language that the model is fitted on, about; the choice is by hash.
-TRAINING_TEXTS = 250
+# Texts per language that the model is fitted on, about, and lines of each and
+# characters of a line at most; the choice is by hash.
+TRAINING_TEXTS, TRAINING_LINES, TRAINING_CHARS = 250, 200, 2000
+
+TOLD = "struct<lang_pred: string, score: double, runs: array<struct<lang: string, first_word: int, n_words: int>>>"
 
 
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,59 +138,92 @@ class LanguageField:
         square_moves += change**2
         self.transitions += rate * change / np.sqrt(square_moves)
 
-    def text_shares(self, texts: pa.Array) -> np.ndarray:
-        """Each text's share of every language over its words; zeros without words."""
+    def word_languages(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of each word's languages, and the number of words up to the end of each text."""
         words = Words(texts)
         counts = np.diff(np.concatenate(([0], words.text_ends)))
-        if not len(words.starts):
-            return np.zeros((len(texts), len(self.languages)))
+        if not len(words.starts) or not self.languages:
+            return np.zeros((len(words.starts), len(self.languages))), words.text_ends
         first = np.zeros(len(words.starts), bool)
         first[(words.text_ends - counts)[counts > 0]] = True
-        likely, _ = self.marginals(self.scores(word_features(words)), first)
+        return self.marginals(self.scores(word_features(words)), first)[0], words.text_ends
+
+    def tell(self, texts: pa.Array, has_letter: np.ndarray) -> pa.StructArray:
+        """Language, score and runs of equal language of each text, as ``TOLD`` has them."""
+        likely, ends = self.word_languages(texts)
+        starts = np.concatenate(([0], ends[:-1]))
         sums = np.concatenate((np.zeros((1, likely.shape[1])), np.cumsum(likely, axis=0)))
-        return (sums[words.text_ends] - sums[words.text_ends - counts]) / np.maximum(counts, 1)[:, None]
+        shares = (sums[ends] - sums[starts]) / np.maximum(ends - starts, 1)[:, None]
+        known = has_letter & (shares.sum(axis=1) > 0)
+        names = np.array([*self.languages, UNDETERMINED], dtype=object)
+        best = np.where(known, shares.argmax(axis=1) if self.languages else -1, -1)
+        score = np.clip(np.where(known, shares.max(axis=1, initial=0), 0.0), 0, 1)
+
+        # A run ends where the text or the likeliest language does.
+        of = np.repeat(np.arange(len(ends)), ends - starts)
+        words = np.flatnonzero(known[of])
+        language = likely[words].argmax(axis=1) if len(words) else np.zeros(0, np.int64)
+        at = np.flatnonzero(np.diff(of[words], prepend=-1) | np.diff(language, prepend=-1))
+        lengths = np.diff(np.append(at, len(words)))
+        first_word = words[at] - starts[of[words[at]]]
+        fields = [pa.array(names[language[at]], pa.string()), pa.array(first_word, pa.int32()), pa.array(lengths, pa.int32())]
+        offsets = np.searchsorted(of[words[at]], np.arange(len(ends) + 1))
+        runs = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, ["lang", "first_word", "n_words"]))
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), runs], ["lang_pred", "score", "runs"])
 
 
 def train_language_field(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> LanguageField:
     """Fit the field on about ``texts_per_language`` texts of every value of ``lang``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``. Rows with a null are
-    passed over. The sample is the only part of the table that is gathered;
-    its size does not grow with the table. Its lines are mixed, so that the
-    transitions learn from changes of language.
+    passed over; without any other row the field knows no language. The sample
+    is the only part of the table that is gathered; its size grows neither with
+    the table nor with its texts. Its lines are mixed, so that the transitions
+    learn from changes of language.
     """
     labelled = labelled.select("doc_id", "text", "lang").dropna()
     share = labelled.groupBy("lang").count().select("lang", (F.lit(float(texts_per_language)) / F.col("count")).alias("share"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.join(F.broadcast(share), "lang").filter(chance < F.col("share")).select("doc_id", "text", "lang").toPandas().sort_values(["doc_id", "lang"])
+    mixed = F.array_sort(F.transform(F.split("text", "\n"), lambda line: F.struct(F.xxhash64(line).alias("place"), F.left(line, F.lit(TRAINING_CHARS)).alias("line"))))
+    lines = F.slice(mixed, 1, TRAINING_LINES)["line"].alias("lines")
+    sample = labelled.join(F.broadcast(share), "lang").filter(chance < F.col("share")).select("doc_id", "lang", lines).toPandas().sort_values(["doc_id", "lang"])
     field = LanguageField(sorted(sample["lang"].unique()))
-    pieces = [(line, lang) for text, lang in zip(sample["text"], sample["lang"], strict=True) for line in text.split("\n")]
+    pieces = [(line, lang) for lines, lang in zip(sample["lines"], sample["lang"], strict=True) for line in lines]
     np.random.default_rng(7).shuffle(pieces := np.array(pieces, dtype=object).reshape(-1, 2))
     field.fit([tuple(piece) for piece in pieces])
     return field
 
 
-def predict_language(docs: DataFrame, field: LanguageField, keep: str = "doc_id") -> DataFrame:
-    """The column ``keep``, ``lang_pred`` and ``score`` (0 to 1) for every row of ``docs``.
+def told_language(text: Column, field: Broadcast) -> Column:
+    """The language of a text as a column of type ``TOLD``; only the text enters the Python workers.
 
-    Only the text counts, all of it. A null text, or one without a letter, is
-    ``und`` with score 0. Repeated rows repeat their result.
+    A null text, or one without a letter, is ``und`` with score 0 and no runs,
+    as is any text if the field knows no language.
     """
-    model = docs.sparkSession.sparkContext.broadcast(field)
-    kept_type = docs.schema[keep].dataType.simpleString()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.value.languages, UNDETERMINED], dtype=object)
-        for batch in batches:
-            for part in slices(batch, limit=250_000):
-                shares = model.value.text_shares(part.column("text"))
-                known = np.array(part.column("has_letter").to_pylist(), bool) & (shares.sum(axis=1) > 0)
-                best = np.where(known, shares.argmax(axis=1) if shares.shape[1] else 0, -1)
-                score = np.where(known, shares.max(axis=1, initial=0), 0.0)
-                yield pa.RecordBatch.from_arrays([part.column(keep), pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1))], [keep, "lang_pred", "score"])
+    bound_text_batches(SparkSession.active())
+
+    @F.arrow_udf(TOLD)
+    def tell(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, has_letter in columns:
+            batch = pa.RecordBatch.from_arrays([texts, has_letter], ["text", "has_letter"])
+            told = [field.value.tell(part.column("text"), np.array(part.column("has_letter").to_pylist(), bool)) for part in slices(batch, limit=250_000)]
+            yield pa.concat_arrays(told) if told else pa.nulls(0, pa.string())
 
-    rows = docs.select(keep, "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return rows.mapInArrow(run, f"{keep} {kept_type}, lang_pred string, score double")
+    # Else a filter on the result would run the field a second time.
+    return tell.asNondeterministic()(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
+
+def predict_language(docs: DataFrame, field: LanguageField, keep: str = "doc_id") -> DataFrame:
+    """The column ``keep``, ``lang_pred``, ``score`` (0 to 1) and ``runs`` for every row of ``docs``.
+
+    Only the text counts, all of it. ``runs`` lists neighbouring words of one
+    language: where it starts and how many words it has. The text gets the
+    language with the largest share of its words. Repeated rows repeat their
+    result; see :func:`told_language` for texts without one.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(field)
+    return docs.select(keep, told_language(F.col("text"), model).alias("told")).select(keep, "told.*")
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -198,4 +236,4 @@ def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = read_table(spark, table_dir, "documents")
     held_out = fold(F.col("doc_id"), 4) == 2
     field = train_language_field(docs.filter(~held_out))
-    return predict_language(docs, field).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return predict_language(docs, field).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runs")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from corpus_pipeline import identify_language
 from souk.llm.benchmark_overlap import benchmark_overlap
 from souk.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, encode_texts, load_ranks
 from souk.llm.components import connected_components
-from souk.llm.language_id import predict_language, train_language_field
+from souk.llm.language_id import LanguageField, predict_language, train_language_field
 from souk.llm.license_rules import license_notices
 from souk.llm.near_duplicates import BANDS, ROWS, _links_between_components, near_duplicate_components
 from souk.llm.page_text import Page, extract_main_text
@@ -229,3 +231,29 @@ def test_fixity_audit_passes_over_records_that_only_moved(spark, scratch):
         write_warc(spark.createDataFrame([(k, None, b) for k, b in side.items()], "record_id long, url string, body string").coalesce(1), f"{scratch}/{name}", "2026-01-01T00:00:00Z")
     one, two = (record_hashes(spark, f"{scratch}/{name}") for name in ("one", "two"))
     assert {(r.record_id, r.status) for r in compare_replicas(one, two).collect()} == {("20", "changed"), ("100", "missing"), ("250", "changed"), ("400", "added")}
+
+
+def test_languages_without_labels_and_word_runs(spark):
+    """No labelled row leaves every language open; a text that switches gives one run per language."""
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    assert {(r.lang_pred, r.score, len(r.runs)) for r in predict_language(docs, train_language_field(docs)).collect()} == {("und", 0.0, 0)}
+
+    field = LanguageField(["x", "y"])
+    field.fit([("ba ke li ba ke", "x"), ("ömü türü ümö ömü", "y")] * 40)
+    told = field.tell(pa.array(["ba ke li ömü türü", "", None, "ke"]), np.array([True, False, False, True])).to_pylist()
+    assert [[(r["lang"], r["first_word"], r["n_words"]) for r in t["runs"]] for t in told] == [[("x", 0, 3), ("y", 3, 2)], [], [], [("x", 0, 1)]]
+    assert [t["lang_pred"] for t in told] == ["x", "und", "und", "x"]
+
+
+def test_word_probabilities_equal_the_sum_over_all_label_paths():
+    rng = np.random.default_rng(5)
+    field = LanguageField(["a", "b", "c"])
+    field.transitions = rng.normal(size=(3, 3)).astype(np.float32)
+    for n in (1, 2, 5):
+        scores = rng.normal(size=(n, 3))
+        first = np.arange(n) == 0
+        expected = np.zeros((n, 3))
+        for path in itertools.product(range(3), repeat=n):
+            weight = np.exp(sum(scores[t, k] for t, k in enumerate(path)) + sum(field.transitions[a, b] for a, b in itertools.pairwise(path)))
+            expected[np.arange(n), path] += weight
+        assert np.allclose(field.marginals(scores, first)[0], expected / expected.sum(axis=1, keepdims=True))
