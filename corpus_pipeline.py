@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.benchmark_overlap import benchmark_overlap
-from souk.llm.byte_bpe import RANK_FILE, encode_texts
-from souk.llm.language_id import UNDETERMINED, predict_language, train_language_field
+from souk.llm.byte_bpe import RANK_FILE, coded_text
+from souk.llm.language_id import UNDETERMINED, told_language, train_language_field
 from souk.llm.near_duplicates import near_duplicate_components
 from souk.llm.repeated_lines import kept_text, line_keep_bitmaps
-from souk.session import work_dir
+from souk.session import bound_text_batches, work_dir
 from souk.sources.tables import read_table
 
 
@@ -26,13 +26,14 @@ from souk.sources.tables import read_table
 SURE = 0.9
 
 
-def _whole_row(docs: DataFrame) -> Column:
-    """All columns as one, so that a stage's own columns cannot clash with them."""
-    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+def _other_columns(docs: DataFrame) -> Column:
+    """All columns but the text as one, so that a stage's own columns cannot clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
 
 
 def _unpacked(docs: DataFrame, rows: DataFrame, **changed: Column) -> DataFrame:
     """The columns of ``docs`` again, some of them changed."""
+    changed = {"text": F.col("text")} | changed
     return rows.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
@@ -43,9 +44,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Only texts without any letter are rejected. The model learns from the
     documents that name their language; without any, none can be told.
     """
-    field = train_language_field(docs)
-    told = predict_language(docs.select("text", _whole_row(docs)), field, keep="row").filter(F.col("lang_pred") != UNDETERMINED)
-    return _unpacked(docs, told, lang=F.when(F.col("score") >= SURE, F.col("lang_pred")).otherwise(F.coalesce("row.lang", "lang_pred")))
+    field = spark.sparkContext.broadcast(train_language_field(docs))
+    told = docs.select("text", _other_columns(docs), told_language(F.col("text"), field).alias("told")).filter(F.col("told.lang_pred") != UNDETERMINED)
+    return _unpacked(docs, told, lang=F.when(F.col("told.score") >= SURE, F.col("told.lang_pred")).otherwise(F.coalesce("row.lang", "told.lang_pred")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows the text. Documents without an id stay as they are.
     """
-    rows = docs.select("doc_id", "text", _whole_row(docs)).join(line_keep_bitmaps(docs), "doc_id", "left")
+    rows = docs.select("doc_id", "text", _other_columns(docs)).join(line_keep_bitmaps(docs), "doc_id", "left")
     rows = rows.withColumn("kept", F.when(F.col("keep_bitmap").isNull(), F.col("text")).otherwise(kept_text("text", "keep_bitmap")))
     rows = rows.filter(F.col("keep_bitmap").isNull() | F.col("kept").rlike(r"\S"))
     n_chars = F.when(F.col("keep_bitmap").isNull(), F.col("row.n_chars")).otherwise(F.length("kept")).cast(docs.schema["n_chars"].dataType)
@@ -65,6 +66,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id belong to no group and stay.
     """
+    bound_text_batches(spark)  # pairs travel with both their sets
     copies = near_duplicate_components(docs).filter("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
@@ -77,10 +79,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with the text that they decode to."""
-    coded = encode_texts(docs.select("text", _whole_row(docs)), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), keep="row")
-    return coded.select(
-        "row.doc_id", F.col("decoded").cast("string").alias("text"), "row.lang", "row.source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids"
-    )
+    coded = docs.select("doc_id", "lang", "source", coded_text(F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)).alias("coded"))
+    n_tokens = F.size("coded.token_ids").cast("long").alias("n_tokens")
+    return coded.select("doc_id", F.col("coded.decoded").cast("string").alias("text"), "lang", "source", n_tokens, "coded.token_ids")
 
 
 STAGES = [
