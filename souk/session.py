@@ -62,15 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
-def bound_text_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Let Python workers take at most ``rows`` rows at a time in this session.
+def bound_text_batches(spark: SparkSession, rows: int = 1000, size: str = "8m") -> None:
+    """Let Python workers take at most ``rows`` rows or about ``size`` bytes at a time in this session.
 
-    Spark's default of ten thousand suits narrow rows. That many whole texts
-    would lie in memory several times, in the executor and in its workers.
+    Spark's defaults of ten thousand rows and 64 MB suit narrow rows. That many
+    whole texts would lie in memory several times, in the executor and in its
+    workers. A single longer text still goes as a whole.
     """
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= rows:
         spark.conf.set(setting, str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
