@@ -22,6 +22,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +57,7 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.by_rank = pa.array([self.tokens.get(k, b"") for k in range(max(ranks.values(), default=-1) + 1)], pa.binary())
         self.first_merges = np.full((257, 257), -1, dtype=np.int32)
         for token, rank in ranks.items():
             if len(token) == 2:
@@ -133,6 +135,12 @@ class MergeReplay:
         tokens = self.tokens
         return b"".join([tokens[i] for i in ids])
 
+    def decode_all(self, ids: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+        """The bytes of several texts whose ids stand one after another; ``ends`` starts with 0."""
+        tokens = self.by_rank.take(pa.array(ids))
+        byte_ends = np.concatenate(([0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False)))).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(byte_ends[ends]), tokens.buffers()[2] or pa.py_buffer(b"")])
+
 
 class TextCoder:
     """Encodes whole texts; remembers pieces between batches up to ``MEMORY_CHARS``."""
@@ -158,7 +166,11 @@ class TextCoder:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4").tolist() for pieces in self.pieces(texts)]
+        return [np.frombuffer(ids, "<u4").tolist() for ids in self.packed(texts)]
+
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as packed 32-bit integers."""
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in self.pieces(texts)]
 
 
 # The coder that this worker used last, kept from task to task.
@@ -196,8 +208,11 @@ def coded_text(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Co
 
 
 def _coded(texts: pa.Array, coder: TextCoder) -> pa.StructArray:
-    ids = coder.encode(texts.to_pylist())
-    return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(map(coder.replay.decode, ids), pa.binary())], ["token_ids", "decoded"])
+    packed = coder.packed(texts.to_pylist())
+    ends = np.cumsum([0, *map(len, packed)]) // ID.size
+    ids = np.frombuffer(b"".join(packed), "<i4")
+    token_ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+    return pa.StructArray.from_arrays([token_ids, coder.replay.decode_all(ids, ends)], ["token_ids", "decoded"])
 
 
 def encode_texts(texts: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, keep: str = "doc_id") -> DataFrame:
