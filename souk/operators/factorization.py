@@ -118,6 +118,18 @@ def recommend_for(factors: RatingFactors, users: DataFrame, k: int = 10) -> Data
     return _explode_recs(factors, factors.model.recommendForUserSubset(users.join(factors.users, "user_id").select("user"), k))
 
 
+def holdout_errors(factors: RatingFactors | None, unseen: DataFrame, mean: float | None) -> DataFrame:
+    """scored_rows, mse, rmse and baseline_rmse of ratings that the model was not fitted on.
+
+    Rows count if the model knows both their user and their item. The baseline
+    predicts ``mean`` every time. Without such rows, or without a model
+    (None), the errors are null.
+    """
+    scored = unseen.select(F.col("rating").alias("prediction"), "rating").limit(0) if factors is None else squared_errors(factors, unseen)
+    mse, plain = (F.avg(F.pow(F.col("rating") - guess, 2)) for guess in (F.col("prediction"), F.lit(mean).cast("double")))
+    return scored.agg(F.count(F.lit(1)).cast("bigint").alias("scored_rows"), mse.alias("mse"), F.sqrt(mse).alias("rmse"), F.sqrt(plain).alias("baseline_rmse"))
+
+
 def error_report(predictions: DataFrame) -> DataFrame:
     """n_pairs, mse, rmse, and the same two figures from ``RegressionEvaluator``."""
     own = predictions.agg(

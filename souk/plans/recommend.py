@@ -1,8 +1,8 @@
 """Recommendation jobs with a freshly fitted factorization (rank 50, 10 iterations, regularization 0.01).
 
 Ratings are the rows of ``movie_ratings`` with a non-null rating; repeats and
-re-rated pairs are separate observations. Models are scored on their own
-training data, as the reports intend.
+re-rated pairs are separate observations. Most reports score a model on its own
+training data, as they intend; the holdout and tuning jobs score it on later ratings.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from souk.sources.tables import read_table
 
 DEFAULT_USERS = (789,)
 
+# Ratings from this time on are kept from the models that they test.
+HOLDOUT_CUT = "2025-01-01 00:00:00Z"
+
 
 def _rated(spark: SparkSession, table_dir: str) -> DataFrame:
     return ratings_from_table(read_table(spark, table_dir, "movie_ratings"))
@@ -87,3 +90,54 @@ def recommendation_ranking_report(spark: SparkSession, table_dir: str, k: int =
     return aps.agg(
         F.count(F.lit(1)).cast("bigint").alias("users"), F.avg("ap_k").alias("map_at_2000"), F.avg("ap_full").alias("mean_average_precision")
     )
+
+
+def _split(spark: SparkSession, table_dir: str, cut: str) -> tuple[DataFrame, DataFrame, int, float | None]:
+    """Ratings before ``cut`` and those after, the number of the earlier ones and their mean."""
+    rated = _rated(spark, table_dir)
+    is_early = F.col("rated_at") < F.lit(cut).cast("timestamp")
+    early, late = rated.filter(is_early), rated.filter(~is_early)
+    n_early, mean = early.agg(F.count(F.lit(1)), F.avg("rating")).first()
+    return early.select("user_id", "item_id", "rating"), late, n_early, mean
+
+
+def recommendation_holdout_report(spark: SparkSession, table_dir: str, cut: str = HOLDOUT_CUT) -> DataFrame:
+    """How well a model of the ratings before ``cut`` predicts the later ones, next to their plain mean.
+
+    One row: train_rows, eval_rows, scored_rows (later ratings of known users
+    and items), mse, rmse and baseline_rmse. The model learns how ratings
+    differ from the mean; so little penalty on raw ratings leaves users with
+    few of them far off.
+    """
+    early, late, n_early, mean = _split(spark, table_dir, cut)
+    from_mean = F.col("rating") - F.lit(mean)
+    model = fz.fit_als(early.withColumn("rating", from_mean)) if n_early else None
+    errors = fz.holdout_errors(model, late.withColumn("rating", from_mean), 0.0)
+    counts = late.agg(F.lit(n_early).cast("bigint").alias("train_rows"), F.count(F.lit(1)).cast("bigint").alias("eval_rows"))
+    return counts.join(errors, F.lit(True)).select("train_rows", "eval_rows", "scored_rows", "mse", "rmse", "baseline_rmse")
+
+
+def tune_recommendation_model(
+    spark: SparkSession, table_dir: str, ranks=(10, 50), regularizations=(0.01, 0.1, 1.0), cut: str = HOLDOUT_CUT, model_dir: str | None = None
+) -> DataFrame:
+    """Errors on later ratings for each rank and regularization; the best model is refitted and saved.
+
+    The smallest rmse is chosen, of equals the smaller rank, then the larger
+    regularization. The chosen values are fitted again to all ratings, and the
+    factors written to ``model_dir`` (a fresh folder by default), as
+    :func:`train_als_factors` has them. Without earlier ratings there is
+    nothing to compare: no rows, no model.
+    """
+    early, late, n_early, mean = _split(spark, table_dir, cut)
+    schema = "rank int, regularization double, scored_rows bigint, rmse double, baseline_rmse double, chosen boolean"
+    if not n_early:
+        return spark.createDataFrame([], schema)
+    tried = []
+    for rank in ranks:
+        for regularization in regularizations:
+            errors = fz.holdout_errors(fz.fit_als(early, rank=rank, reg=regularization), late, mean).first()
+            tried.append((int(rank), float(regularization), errors.scored_rows, errors.rmse, errors.baseline_rmse))
+    best = min(tried, key=lambda row: (row[3] or 0.0, row[0], -row[1]))
+    model = fz.fit_als(_rated(spark, table_dir).select("user_id", "item_id", "rating"), rank=best[0], reg=best[1])
+    fz.factor_table(model).write.parquet(model_dir or work_dir(spark, "tuned_factors"))
+    return spark.createDataFrame([(*row, row is best) for row in tried], schema)

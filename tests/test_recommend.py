@@ -132,3 +132,35 @@ def test_ids_beyond_32_bits(spark):
     pairs = spark.createDataFrame([(far - 5, far), (far - 5, far + 1), (far * 99, far)], "user_id long, item_id long")
     assert [(r.user_id, r.item_id) for r in fz.predict_pairs(model, pairs).collect()] == [(far - 5, far)]
     assert {r.item_id for r in fz.recommend_all(model, 5).collect()} == {far * i for i in range(5)}
+
+
+def test_holdout_report_equals_a_plain_count(spark, sf_mid):
+    rows = spark.read.parquet(f"{sf_mid}/movie_ratings.parquet").toPandas().dropna(subset=["rating"])
+    early = rows["rated_at"].astype(str) < "2025-01-01"
+    train, later = rows[early], rows[~early]
+    scored = later[later["user_id"].isin(train["user_id"]) & later["item_id"].isin(train["item_id"])]
+    got = plans.recommendation_holdout_report(spark, sf_mid).collect()
+    assert [(r.train_rows, r.eval_rows, r.scored_rows) for r in got] == [(len(train), len(later), len(scored))]
+    assert got[0].baseline_rmse == pytest.approx(math.sqrt(((scored["rating"] - train["rating"].mean()) ** 2).mean()), rel=1e-9)
+    assert got[0].rmse == pytest.approx(math.sqrt(got[0].mse), rel=1e-12)
+    assert got[0].rmse < got[0].baseline_rmse
+
+
+def test_holdout_jobs_without_earlier_or_later_ratings(spark, sf_mid):
+    before_all = plans.recommendation_holdout_report(spark, sf_mid, cut="1990-01-01 00:00:00Z").first()
+    assert (before_all.train_rows, before_all.scored_rows, before_all.rmse, before_all.baseline_rmse) == (0, 0, None, None)
+    assert before_all.eval_rows > 0
+    assert plans.tune_recommendation_model(spark, sf_mid, cut="1990-01-01 00:00:00Z").collect() == []
+    after_all = plans.tune_recommendation_model(spark, sf_mid, ranks=(4, 2), regularizations=(0.1, 1.0), cut="2090-01-01 00:00:00Z").collect()
+    assert [(r.rank, r.regularization) for r in after_all if r.chosen] == [(2, 1.0)]
+    assert {(r.scored_rows, r.rmse, r.baseline_rmse) for r in after_all} == {(0, None, None)}
+
+
+def test_tuning_keeps_the_best_model(spark, sf_mid, tmp_path):
+    got = plans.tune_recommendation_model(spark, sf_mid, ranks=(3, 5), regularizations=(0.1, 1.0), model_dir=str(tmp_path / "model")).collect()
+    assert len(got) == 4
+    best = min(got, key=lambda r: r.rmse)
+    assert [r for r in got if r.chosen] == [best]
+    assert best.rmse < best.baseline_rmse
+    saved = spark.read.parquet(str(tmp_path / "model"))
+    assert {r.n for r in saved.select(F.size("features").alias("n")).distinct().collect()} == {best.rank}
