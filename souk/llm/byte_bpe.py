@@ -41,8 +41,10 @@ ID = struct.Struct("<I")
 # The single bytes, and the empty cell at 256.
 BYTES = [bytes([k]) for k in range(256)] + [b""]
 
-# Characters of pieces that a worker remembers before it forgets the older half.
+# Characters of pieces that a worker remembers before it forgets the older half;
+# a million takes some 25 MB. More saves time where workers do nothing else.
 MEMORY_CHARS = 2_000_000
+LARGE_MEMORY_CHARS = 9_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -143,9 +145,10 @@ class MergeReplay:
 
 
 class TextCoder:
-    """Encodes whole texts; remembers pieces between batches up to ``MEMORY_CHARS``."""
+    """Encodes whole texts; remembers pieces between batches up to ``memory_chars``."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memory_chars: int = MEMORY_CHARS):
+        self.memory_chars = memory_chars
         self.replay = MergeReplay(ranks)
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
@@ -155,7 +158,7 @@ class TextCoder:
         """The pieces of each text, all of them known from then on."""
         pieces = [self.split(text) for text in texts]
         wanted = set().union(*pieces)
-        if self.size > MEMORY_CHARS:
+        if self.size > self.memory_chars:
             for piece in list(islice(self.known, len(self.known) // 2)):
                 self.size -= len(piece)
                 del self.known[piece]
@@ -177,14 +180,14 @@ class TextCoder:
 _last_coder: dict[str, TextCoder] = {}
 
 
-def _coder_of_worker(name: str, ranks: Broadcast, pattern: str) -> TextCoder:
+def _coder_of_worker(name: str, ranks: Broadcast, pattern: str, memory_chars: int) -> TextCoder:
     if name not in _last_coder:
         _last_coder.clear()
-        _last_coder[name] = TextCoder(ranks.value, pattern)
+        _last_coder[name] = TextCoder(ranks.value, pattern, memory_chars)
     return _last_coder[name]
 
 
-def coded_text(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+def coded_text(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN, memory_chars: int = MEMORY_CHARS) -> Column:
     """Token ids of a text and the bytes that they stand for, as ``token_ids`` and ``decoded`` of one column.
 
     A null text counts as an empty one: no ids, no bytes. Only the text enters
@@ -198,7 +201,7 @@ def coded_text(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Co
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
     def code(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder_of_worker(name, ranks, pattern)
+        coder = _coder_of_worker(name, ranks, pattern, memory_chars)
         for texts in columns:
             coded = [_coded(part.column("text"), coder) for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
             yield pa.concat_arrays(coded) if coded else pa.nulls(0, pa.string())
@@ -215,12 +218,12 @@ def _coded(texts: pa.Array, coder: TextCoder) -> pa.StructArray:
     return pa.StructArray.from_arrays([token_ids, coder.replay.decode_all(ids, ends)], ["token_ids", "decoded"])
 
 
-def encode_texts(texts: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, keep: str = "doc_id") -> DataFrame:
+def encode_texts(texts: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, keep: str = "doc_id", memory_chars: int = MEMORY_CHARS) -> DataFrame:
     """The column ``keep``, ``token_ids`` and ``decoded`` of each row, as :func:`coded_text` has them.
 
     Repeated rows give repeated results; other columns are ignored.
     """
-    return texts.select(keep, coded_text(F.col("text"), rank_file, pattern).alias("coded")).select(keep, "coded.*")
+    return texts.select(keep, coded_text(F.col("text"), rank_file, pattern, memory_chars).alias("coded")).select(keep, "coded.*")
 
 
 def token_digests(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -230,7 +233,7 @@ def token_digests(spark: SparkSession, table_dir: str, tokenizer_dir: str | None
     ``tokenizer_dir`` defaults to the folder that ``TOKENIZER_DIR`` names.
     """
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    coded = encode_texts(read_table(spark, table_dir, "documents"), rank_file)
+    coded = encode_texts(read_table(spark, table_dir, "documents"), rank_file, memory_chars=LARGE_MEMORY_CHARS)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
