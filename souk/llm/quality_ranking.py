@@ -1,30 +1,36 @@
 """Text quality by Bradley-Terry ranking of preference pairs.
 
-Every good text of a sample is preferred to some poor ones. The probability of
-a preference is the logistic function of the difference of two text scores, so
-logistic loss on feature differences gives the weights of a linear score. The
-score at the quantile that separates the labelled classes becomes the cut, and
-maps to ``CUT`` on a scale from 0 to 1.
+Every good text is preferred to some poor ones, and every poor text is passed
+over for some good ones. The probability of a preference is the logistic
+function of the difference of two text scores, so logistic regression on
+feature differences gives the weights of a linear score. The score at the
+quantile that separates the labelled classes becomes the cut, and maps to
+``CUT`` on a scale from 0 to 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.language_id import fold
 from souk.llm.shingles import Words, slices
+from souk.session import cut_lineage
 from souk.sources.tables import read_table
 
 CUT = 0.3
 
-# Labelled texts of each class that the weights are fitted on, about; the choice is by hash.
-TRAINING_TEXTS = 2000
-PAIRS = 40_000
+# Texts of the larger class that meet in one block, about, and texts of either class at least, about.
+BLOCK_TEXTS, LEAST_TEXTS = 2000, 30
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -64,35 +70,21 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.concatenate((features, np.sqrt(np.abs(features))), axis=1)
 
 
+@dataclass
 class QualityRanking:
     """Linear score of text features with the cut between good and poor texts."""
 
-    def fit(self, features: np.ndarray, good: np.ndarray, good_share: float, rounds: int = 400) -> QualityRanking:
-        """Learn from random preference pairs, one good and one poor text each."""
-        self.mean, self.spread = features.mean(axis=0), features.std(axis=0) + 1e-9
-        scaled = np.clip((features - self.mean) / self.spread, -6, 6)
-        random = np.random.default_rng(3)
-        better, worse = scaled[good], scaled[~good]
-        self.weights = np.zeros(features.shape[1])
-        self.middle, self.width = 0.0, 1.0
-        if len(better) and len(worse):
-            differences = better[random.integers(0, len(better), PAIRS)] - worse[random.integers(0, len(worse), PAIRS)]
-            step = np.zeros_like(self.weights)
-            for _ in range(rounds):
-                wrong = 1 / (1 + np.exp(np.clip(differences @ self.weights, -30, 30)))
-                step = 0.9 * step + 0.1 * (wrong @ differences / PAIRS - 1e-4 * self.weights)
-                self.weights += 2.0 * step
-            # The quantile of the scores below which poor texts lie, each class weighted as in the whole table.
-            scores = scaled @ self.weights
-            weight = np.where(good, good_share / good.sum(), (1 - good_share) / (~good).sum())
-            order = np.argsort(scores)
-            at = min(int(np.searchsorted(np.cumsum(weight[order]), 1 - good_share - 1e-9)), len(order) - 2)
-            self.middle = float(scores[order[at : at + 2]].mean())
-            self.width = float(scores.std() / 4 + 1e-9)
-        return self
+    mean: np.ndarray
+    spread: np.ndarray
+    weights: np.ndarray
+    middle: float = 0.0
+    width: float = 1.0
+
+    def scaled(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.mean) / self.spread, -6, 6)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        raw = np.clip((features - self.mean) / self.spread, -6, 6) @ self.weights
+        raw = self.scaled(features) @ self.weights
         return 1 / (1 + np.exp(np.clip((self.middle - raw) / self.width, -30, 30)) * (1 - CUT) / CUT)
 
 
@@ -101,30 +93,67 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             features = pa.array(list(text_features(part.column("text"))), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), features], ["doc_id", "quality", "features"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), features], ["doc_id", "features"])
+
 
+def _preferences(texts: DataFrame, counts: dict[int, int], ranking: QualityRanking) -> DataFrame:
+    """Feature differences of good and poor texts, each text in one pair at least.
 
-def train_quality_ranking(docs: DataFrame, labels: DataFrame, texts_per_class: int = TRAINING_TEXTS) -> QualityRanking:
-    """Fit the ranking on about ``texts_per_class`` texts of each ``quality``.
+    Hashes deal the texts into blocks of bounded size. Texts of a rare class go
+    to several blocks, so that all blocks have some. ``preferred`` tells whether
+    the difference is good minus poor (1) or poor minus good (0).
+    """
+    blocks = -(-max(counts.values()) // BLOCK_TEXTS)
+    copies = {quality: min(blocks, -(-LEAST_TEXTS * blocks // n)) for quality, n in counts.items()}
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("quality") == 1, copies[1]).otherwise(copies[0]) - 1))
+    dealt = texts.select("*", copy.alias("copy")).withColumn("block", F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(blocks)))
+
+    def pair(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "quality"])
+        scaled, good = ranking.scaled(np.stack(rows["features"])), (rows["quality"] == 1).to_numpy()
+        better, worse = scaled[good], scaled[~good]
+        k = np.arange(max(len(better), len(worse)) if len(better) and len(worse) else 0)
+        preferred = k % 2
+        differences = (better[k % max(len(better), 1)] - worse[k % max(len(worse), 1)]) * (2 * preferred - 1)[:, None] if len(k) else []
+        return pd.DataFrame({"preferred": preferred.astype(float), "difference": list(differences)})
+
+    return dealt.groupBy("block").applyInPandas(pair, "preferred double, difference array<double>")
+
+
+def train_quality_ranking(docs: DataFrame, labels: DataFrame) -> QualityRanking:
+    """Fit the ranking on every labelled text.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 poor; others are
-    passed over). The sample is drawn from the labels, so no text moves but
-    those chosen, and only their features are gathered. Null texts count as
-    empty, and repeated rows count once. With texts of one class only, every
-    score is the same.
+    passed over). Texts are measured where they lie, so only their features
+    move. Null texts count as empty, and repeated rows count once. With texts
+    of one class only, every score is the same.
     """
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).filter("quality IN (0, 1)").distinct()
-    counts = {row["quality"]: row["count"] for row in labels.groupBy("quality").count().collect()}
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) / 1_000_000
-    share = F.when(F.col("quality") == 1, texts_per_class / max(counts.get(1, 0), 1)).otherwise(texts_per_class / max(counts.get(0, 0), 1))
-    # Distinct labels drawn at these rates: about two times texts_per_class small rows, whatever the input.
-    chosen = F.broadcast(labels.filter(chance < share))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id").select("doc_id", "text", "quality")
-    measured = texts.mapInArrow(_measured, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, quality int, features array<double>")
-    sample = measured.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).toPandas().sort_values(["doc_id", "quality"])
-    features = np.stack(sample["features"]) if len(sample) else np.zeros((1, len(text_features(pa.array([""]))[0])))
-    good = (sample["quality"] == 1).to_numpy() if len(sample) else np.zeros(1, bool)
-    return QualityRanking().fit(features, good, counts.get(1, 0) / max(sum(counts.values()), 1))
+    measured = docs.select("doc_id", "text").mapInArrow(_measured, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, features array<double>")
+    texts = cut_lineage(measured.join(labels, "doc_id").groupBy("doc_id", "quality").agg(F.min("features").alias("features")))
+    counts = {row["quality"]: row["count"] for row in texts.groupBy("quality").count().collect()}
+    if len(counts) < 2:
+        return QualityRanking(np.zeros(1), np.ones(1), np.zeros(len(text_features(pa.array([""]))[0])))
+    vectors = texts.select(Summarizer.metrics("mean", "std").summary(array_to_vector("features")).alias("s"))
+    mean, std = vectors.select("s.mean", "s.std").first()
+    ranking = QualityRanking(mean.toArray(), std.toArray() + 1e-9, np.zeros(len(mean)))
+
+    pairs = _preferences(texts, counts, ranking).select("preferred", array_to_vector("difference").alias("difference"))
+    regression = LogisticRegression(featuresCol="difference", labelCol="preferred", fitIntercept=False, standardization=False, regParam=1e-4)
+    ranking.weights = regression.fit(pairs).coefficients.toArray()
+
+    def raw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(ranking.scaled(features) @ ranking.weights)], ["raw"])
+
+    # As many texts lie below the cut as are labelled poor. The rank is exact up to 100,000 texts, then to that fraction.
+    scores = texts.select("features").mapInArrow(raw, "raw double")
+    below, spread = scores.agg(F.percentile_approx("raw", counts[0] / sum(counts.values()), 100_000), F.stddev_pop("raw")).first()
+    above = scores.filter(F.col("raw") > below).agg(F.min("raw")).first()[0]
+    ranking.middle = below if above is None else (below + above) / 2
+    ranking.width = spread / 4 + 1e-9
+    return ranking
 
 
 def score_quality(docs: DataFrame, ranking: QualityRanking) -> DataFrame:

@@ -20,7 +20,7 @@ from souk.llm.language_id import LanguageField, predict_language, train_language
 from souk.llm.license_rules import license_notices
 from souk.llm.near_duplicates import BANDS, ROWS, _links_between_components, near_duplicate_components
 from souk.llm.page_text import Page, extract_main_text
-from souk.llm.quality_ranking import score_quality, train_quality_ranking
+from souk.llm.quality_ranking import score_quality, text_features, train_quality_ranking
 from souk.llm.repeated_lines import kept_text, line_keep_bitmaps
 from souk.llm.spot_signatures import fingerprints, similar_fingerprints, with_next_text
 from souk.llm.warc_fixity import compare_replicas, record_hashes, write_warc
@@ -150,6 +150,16 @@ def test_language_and_quality_are_learned(spark):
     assert all(r.predicted == r.doc_id % 2 for r in rows if r.doc_id < 900)
 
 
+def test_quality_is_learned_from_every_labelled_text(spark):
+    rng = random.Random(6)
+    texts = [sentence(rng, rng.randrange(1, 9)) + "!" * (k % 1000 == 0) for k in range(6000)]
+    docs = spark.createDataFrame([(k, text, int(k % 1000 > 0)) for k, text in enumerate(texts)], "doc_id long, text string, quality int")
+    ranking = train_quality_ranking(docs, docs)
+    features = text_features(pa.array(texts))
+    np.testing.assert_allclose(ranking.mean, features.mean(axis=0), rtol=1e-9, atol=1e-12)
+    assert [k for k, score in enumerate(ranking.scores(features)) if score < 0.3] == list(range(0, 6000, 1000))
+
+
 def test_a_wrong_stored_language_is_corrected(spark):
     rng = random.Random(1)
     words = {"en": "the house and water of this thing", "de": "das haus und wasser von diesem ding"}
