@@ -85,6 +85,20 @@ def test_gradient_descent_golden(spark, loss, step, steps, reg, expected):
     assert np.allclose(w, expected, atol=1e-7)
 
 
+def test_gradient_steps_read_packed_blocks(spark):
+    """A step reads a few blocks of numbers, not every row again."""
+    rows = spark.range(0, 5000, 1, 2).selectExpr("array(id / 5000.0D, 1.0D) AS features", "double(id % 2) AS label")
+    packed = rows.select(rows["label"].alias("y"), "features").mapInArrow(gd._packed, "y binary, features binary")
+    assert packed.count() == 2
+    weights = np.array([0.5, -0.25])
+    sums = packed.mapInArrow(gd._gradient_sums([("logistic", "features", weights), ("hinge", "features", weights)]), "g array<double>, n long").collect()
+    x, y = np.stack([np.arange(5000) / 5000, np.ones(5000)], axis=1), np.arange(5000) % 2
+    logistic = (1 / (1 + np.exp(-(x @ weights))) - y) @ x
+    hinge = np.where((2 * y - 1) * (x @ weights) < 1, 1 - 2 * y, 0) @ x
+    assert sum(r.n for r in sums) == 5000
+    np.testing.assert_allclose(np.sum([r.g for r in sums], axis=0), [*logistic, *hinge], atol=1e-8)
+
+
 def test_gradient_descent_matches_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(40, 4))
