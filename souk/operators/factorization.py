@@ -152,32 +152,55 @@ def _scores(matrix: np.ndarray, vec: np.ndarray) -> np.ndarray:
     return (matrix * vec).sum(axis=1)
 
 
+def _with_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The scores of each user's rated items in place of their factors."""
+    for batch in batches:
+        vectors = zip(batch.pop("rel_vecs"), batch["u"], strict=True)
+        yield batch.assign(rel_scores=[_scores(np.vstack(rated).astype(np.float64), np.asarray(u, dtype=np.float64)) for rated, u in vectors])
+
+
+def _ahead_exactly(ids: np.ndarray, scores: np.ndarray, rel_ids: np.ndarray, rel_scores: np.ndarray) -> np.ndarray:
+    """How many items score higher than each rated item, or the same with a smaller id."""
+    order = np.lexsort((ids, scores))
+    sorted_scores, sorted_ids = scores[order], ids[order]
+    lo = np.searchsorted(sorted_scores, rel_scores, side="left")
+    hi = np.searchsorted(sorted_scores, rel_scores, side="right")
+    ahead = len(sorted_scores) - hi
+    for j in np.nonzero(hi > lo)[0]:
+        ahead[j] += np.searchsorted(sorted_ids[lo[j]:hi[j]], rel_ids[j], side="left")
+    return ahead
+
+
 def _count_ahead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per (user block, item block) row: items of the block ahead of each user's rated items."""
+    """Per (user block, item block) row: items of the block ahead of each user's rated items.
+
+    A matrix product scores the items, up to rounding. Only where another item
+    comes so close to a rated one that rounding could decide are the user's
+    scores computed again in the exact order of summation.
+    """
     for batch in batches:
         out_u, out_i, out_n = [], [], []
         for row in batch.itertuples(index=False):
             block_ids = np.asarray(row.block_ids, dtype=np.int64)
             block = np.vstack(row.block_vecs).astype(np.float64)
+            longest, known_ids = np.sqrt((block * block).sum(axis=1).max()), np.sort(block_ids)
             for user in row.users:
                 u = np.asarray(user["u"], dtype=np.float64)
                 rel_ids = np.asarray(user["rel_ids"], dtype=np.int64)
-                if len(rel_ids) == 0:
-                    continue
-                rel_scores = _scores(np.vstack(user["rel_vecs"]).astype(np.float64), u)
-                block_scores = _scores(block, u)
-                order = np.lexsort((block_ids, block_scores))
-                sorted_scores = block_scores[order]
-                sorted_ids = block_ids[order]
-                lo = np.searchsorted(sorted_scores, rel_scores, side="left")
-                hi = np.searchsorted(sorted_scores, rel_scores, side="right")
-                ahead = len(sorted_scores) - hi
-                for j in np.nonzero(hi > lo)[0]:
-                    ahead[j] += np.searchsorted(sorted_ids[lo[j]:hi[j]], rel_ids[j], side="left")
-                out_u.extend([user["user_id"]] * len(rel_ids))
-                out_i.extend(rel_ids.tolist())
-                out_n.extend(ahead.tolist())
-        yield pd.DataFrame({"user_id": out_u, "item_id": out_i, "ahead": out_n})
+                rel_scores = np.asarray(user["rel_scores"], dtype=np.float64)
+                near = 1e-12 * longest * np.sqrt(u @ u)
+                rough = np.sort(block @ u)
+                hi = np.searchsorted(rough, rel_scores + near, side="right")
+                lo = np.searchsorted(rough, rel_scores - near, side="left")
+                own = known_ids[np.minimum(np.searchsorted(known_ids, rel_ids), len(known_ids) - 1)] == rel_ids
+                ahead = len(rough) - hi
+                if (hi - lo != own).any():
+                    ahead = _ahead_exactly(block_ids, _scores(block, u), rel_ids, rel_scores)
+                out_u.append(np.full(len(rel_ids), user["user_id"]))
+                out_i.append(rel_ids)
+                out_n.append(ahead)
+        if out_u:
+            yield pd.DataFrame({"user_id": np.concatenate(out_u), "item_id": np.concatenate(out_i), "ahead": np.concatenate(out_n)})
 
 
 def full_ranks(factors: RatingFactors, relevant: DataFrame, item_block_size: int = 4096, user_block_size: int = 1024) -> DataFrame:
@@ -200,9 +223,10 @@ def full_ranks(factors: RatingFactors, relevant: DataFrame, item_block_size: int
     per_user = rel.groupBy("user_id").agg(F.collect_list("item_id").alias("rel_ids"), F.collect_list("features").alias("rel_vecs"))
     with_rel = users.join(per_user, "user_id")
     n_users = with_rel.count()
+    with_rel = with_rel.mapInPandas(_with_scores, "user_id long, u array<float>, rel_ids array<long>, rel_scores array<double>")
     n_user_blocks = max(1, -(-n_users // user_block_size))
     user_blocks = with_rel.groupBy(F.pmod(F.xxhash64("user_id"), F.lit(n_user_blocks)).alias("user_block")).agg(
-        F.collect_list(F.struct("user_id", "u", "rel_ids", "rel_vecs")).alias("users")
+        F.collect_list(F.struct("user_id", "u", "rel_ids", "rel_scores")).alias("users")
     )
     paired = user_blocks.crossJoin(item_blocks)
     counted = paired.mapInPandas(_count_ahead, RANK_SCHEMA)

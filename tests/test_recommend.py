@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +165,17 @@ def test_tuning_keeps_the_best_model(spark, sf_mid, tmp_path):
     assert best.rmse < best.baseline_rmse
     saved = spark.read.parquet(str(tmp_path / "model"))
     assert {r.n for r in saved.select(F.size("features").alias("n")).distinct().collect()} == {best.rank}
+
+
+@pytest.mark.parametrize("tied", [False, True])
+def test_items_ahead_are_sorted_by_id_only_where_scores_tie(monkeypatch, tied):
+    rng = np.random.default_rng(8)
+    vectors, ids, u = rng.normal(size=(300, 7)).astype(np.float32), rng.permutation(300), rng.normal(size=7).astype(np.float32)
+    if tied:
+        vectors[100:200] = vectors[:100]
+    else:
+        monkeypatch.setattr(fz, "_ahead_exactly", None)
+    scores = fz._scores(vectors.astype(np.float64), u.astype(np.float64))
+    user = {"user_id": 1, "u": u, "rel_ids": ids[::3], "rel_scores": scores[::3]}
+    found = next(fz._count_ahead(iter([pd.DataFrame({"users": [[user]], "block_ids": [ids], "block_vecs": [list(vectors)]})])))
+    assert found["ahead"].tolist() == [int(((scores > s) | ((scores == s) & (ids < i))).sum()) for i, s in zip(ids[::3], scores[::3], strict=True)]
