@@ -1,14 +1,15 @@
 """Which items the same users rate alike: cosine similarity over co-ratings.
 
 The table of all item pairs is a sparse matrix product of the ratings with
-themselves. Each user adds the square of their ratings to it, so the ratings of
-a very active user are dealt into parts, and each pair of parts becomes a row
-of bounded size that any task can take. A task sums the pairs of many such rows
-before it sends them.
+themselves. Items are dealt into groups, and each pair of groups is a tile of
+the product that one task sums to the end: it gets both groups' ratings, user by
+user, and keeps the pairs that enough users share. So ratings are shuffled, not
+pairs, of which there are a hundred times as many.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ratings of one part of a user, about, and pairs that a task sums at a time.
-PART_RATINGS, SUMMED_PAIRS = 500, 2_000_000
+# Ratings per tile, about, and pairs that a task sums at a time.
+PART_RATINGS, SUMMED_PAIRS = 200_000, 2_000_000
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -26,51 +27,61 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.filter("rating IS NOT NULL").groupBy("user_id", "item_id").agg(last)
 
 
-def _user_blocks(rated: DataFrame, part_ratings: int) -> DataFrame:
-    """Bounded lists of ratings that meet each other, from one part (``same``) or two."""
-    sizes = rated.groupBy("user_id").agg(F.ceil(F.count("*") / part_ratings).alias("parts"))
-    # Few users need more than one part, so this side is small unless the table is huge.
-    dealt = rated.join(sizes.filter("parts > 1"), "user_id", "left").fillna(1, ["parts"])
-    part = F.pmod(F.xxhash64("item_id"), "parts").alias("part")
-    met = dealt.select("user_id", "item_id", "rating", part, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
-    low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
-    entries = F.collect_list(F.struct((F.col("part") == F.col("low")).alias("first"), "item_id", "rating"))
-    return met.select("user_id", low, high, "part", "item_id", "rating").groupBy("user_id", "low", "high").agg(entries.alias("entries")).select((F.col("low") == F.col("high")).alias("same"), "entries")
+def _tiles(rated: DataFrame, groups: int) -> DataFrame:
+    """What each user adds to each tile: their ratings of the items of a low and of a high group."""
+    entries = F.collect_list(F.struct("item_id", "rating")).alias("entries")
+    lists = rated.groupBy("user_id", F.pmod(F.xxhash64("item_id"), F.lit(groups)).alias("group")).agg(entries)
+    low, high = (
+        lists.select(F.col("user_id").alias(f"{side}_user"), F.col("group").alias(side), F.col("entries.item_id").alias(f"{side}_items"), F.col("entries.rating").alias(f"{side}_ratings"))
+        for side in ("low", "high")
+    )
+    return low.join(high, F.col("low_user").eqNullSafe(F.col("high_user")) & (F.col("low") <= F.col("high"))).drop("low_user", "high_user")
 
 
-def _block_pairs(same: bool, items: np.ndarray, ratings: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both items and the rating product of every pair of a block, once."""
-    if same:
-        left, right = np.triu_indices(len(items), 1)
+def _flat(tile: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([chunk.flatten().to_numpy() for chunk in tile.column(name).chunks])
+
+
+def _summed(pairs: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs, how often each occurs and the sum of its products."""
+    least, span = int(products.min()), int(products.max()) - int(products.min()) + 1
+    if (int(pairs.max()) + 1) * span < 2**63:  # both fit into one number, which sorts much faster
+        pairs, products = np.divmod(np.sort(pairs * span + (products - least)), span)
+        products += least
     else:
-        left, right = (k.ravel() for k in np.meshgrid(np.flatnonzero(first), np.flatnonzero(~first), indexing="ij"))
-    return np.minimum(items[left], items[right]), np.maximum(items[left], items[right]), ratings[left] * ratings[right]
-
-
-def _summed(pairs: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    low, high, products = (np.concatenate(column) for column in zip(*pairs, strict=True))
-    items, places = np.unique(np.concatenate((low, high)), return_inverse=True)
-    keys, of, counts = np.unique(places[: len(low)] * len(items) + places[len(low) :], return_inverse=True, return_counts=True)
-    sums = np.bincount(of, products, len(keys)).astype(np.int64)
-    columns = [items[keys // len(items)], items[keys % len(items)], counts, sums]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["low_item", "high_item", "common_users", "product"])
-
-
-def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
-    for batch in batches:
-        entries = batch.column("entries")
-        first, items, ratings = (c.to_numpy(zero_copy_only=False) for c in entries.flatten().flatten())
-        ends = np.cumsum(entries.value_lengths().to_numpy())
-        for same, start, end in zip(batch.column("same").to_pylist(), [0, *ends.tolist()], ends.tolist(), strict=False):
-            if end - start > 1:
-                waiting.append(_block_pairs(same, items[start:end], ratings[start:end], first[start:end]))
-                size += len(waiting[-1][0])
-                if size > SUMMED_PAIRS:
-                    yield _summed(waiting)
-                    waiting, size = [], 0
-    if size:
-        yield _summed(waiting)
+        order = np.argsort(pairs)
+        pairs, products = pairs[order], products[order]
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return pairs[starts], np.diff(np.append(starts, len(pairs))), np.add.reduceat(products, starts)
+
+
+def _tile_pairs(tile: pa.Table, min_common: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Both items, common users and sum of products of the tile's pairs, some low items at a time."""
+    items, places = np.unique(_flat(tile, "high_items"), return_inverse=True)
+    ratings = _flat(tile, "high_ratings")
+    lengths = np.concatenate([chunk.value_lengths().to_numpy() for chunk in tile.column("high_items").chunks])
+    starts = np.cumsum(lengths) - lengths
+    low_items, low_ratings = _flat(tile, "low_items"), _flat(tile, "low_ratings")
+    user = np.repeat(np.arange(tile.num_rows), np.concatenate([chunk.value_lengths().to_numpy() for chunk in tile.column("low_items").chunks]))
+    order = np.argsort(low_items, kind="stable")
+    low_items, low_ratings, user = low_items[order], low_ratings[order], user[order]
+    same = tile.column("low")[0] == tile.column("high")[0]
+
+    # All ratings of an item stay together, so its pairs are complete.
+    firsts = np.flatnonzero(np.diff(low_items, prepend=low_items[0] - 1))
+    sizes = np.add.reduceat(lengths[user], firsts)
+    batch = (np.cumsum(sizes) - sizes) // SUMMED_PAIRS
+    cuts = [*firsts[np.flatnonzero(np.diff(batch, prepend=-1))].tolist(), len(low_items)]
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        of = user[start:end]
+        count = lengths[of]
+        met = np.arange(count.sum()) + np.repeat(starts[of] - (np.cumsum(count) - count), count)
+        known, local = np.unique(low_items[start:end], return_inverse=True)
+        pairs, products = np.repeat(local * len(items), count) + places[met], np.repeat(low_ratings[start:end], count) * ratings[met]
+        pairs, common, products = _summed(pairs, products)
+        low, high = known[pairs // len(items)], items[pairs % len(items)]
+        kept = (common >= min_common) & ((low < high) if same else True)
+        yield np.minimum(low, high)[kept], np.maximum(low, high)[kept], common[kept], products[kept]
 
 
 def similar_items(ratings: DataFrame, k: int = 10, min_common: int = 5, part_ratings: int = PART_RATINGS) -> DataFrame:
@@ -85,10 +96,14 @@ def similar_items(ratings: DataFrame, k: int = 10, min_common: int = 5, part_rat
     rated = latest_ratings(ratings)
     items = rated.groupBy("item_id").agg(F.count("*").alias("raters"), F.sum(F.col("rating") * F.col("rating")).alias("squares"))
     items = items.filter(F.col("raters") >= min_common)  # others have no partner
-    blocks = _user_blocks(rated.join(items.select("item_id"), "item_id", "left_semi"), part_ratings)
-    pairs = blocks.mapInArrow(_pair_sums, "low_item long, high_item long, common_users long, product long")
-    pairs = pairs.groupBy("low_item", "high_item").agg(F.sum("common_users").alias("common_users"), F.sum("product").alias("product"))
-    pairs = pairs.filter(F.col("common_users") >= min_common)
+    groups = max(1, math.ceil(math.sqrt(ratings.count() / part_ratings)))
+
+    def sums(tile: pa.Table) -> pa.Table:
+        columns = zip(*_tile_pairs(tile, min_common), strict=True)
+        return pa.table([pa.array(np.concatenate(c), pa.int64()) for c in columns], ["low_item", "high_item", "common_users", "product"])
+
+    tiles = _tiles(rated.join(items.select("item_id"), "item_id", "left_semi"), groups).groupBy("low", "high")
+    pairs = tiles.applyInArrow(sums, "low_item long, high_item long, common_users long, product long")
     for side in ("low_item", "high_item"):
         pairs = pairs.join(items.select(F.col("item_id").alias(side), F.col("squares").alias(f"{side}_squares")), side)
     norm = F.sqrt(F.col("low_item_squares").cast("double") * F.col("high_item_squares"))

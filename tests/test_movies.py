@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
+from souk.operators import item_similarity
 from souk.operators.item_similarity import similar_items
 from souk.plans import movies as plans
 from tests.compare import assert_same_rows
@@ -64,3 +66,15 @@ def test_active_users_in_parts_give_the_same_similar_items(spark, sf_mid):
     whole = sorted(similar_items(ratings, min_common=3).collect())
     assert whole and sorted(similar_items(ratings, min_common=3, part_ratings=4).collect()) == whole
     assert similar_items(ratings.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("scale", [1, 3_000_000])
+def test_a_tile_sums_each_pair_to_the_end(monkeypatch, scale):
+    """Only pairs that enough users share leave a tile, each once, however few pairs are summed at a time."""
+    monkeypatch.setattr(item_similarity, "SUMMED_PAIRS", 3)
+    users = [{item: scale * ((user * item) % 5 + 1) for item in range(8) if (user + item) % 3} for user in range(9)]
+    items, ratings = [list(u) for u in users], [list(u.values()) for u in users]
+    tile = pa.table({"low": [0] * 9, "high": [0] * 9, "low_items": items, "low_ratings": ratings, "high_items": items, "high_ratings": ratings})
+    found = [row for part in item_similarity._tile_pairs(tile, 4) for row in zip(*(column.tolist() for column in part), strict=True)]
+    shared = {(a, b): [u[a] * u[b] for u in users if a in u and b in u] for a in range(8) for b in range(a + 1, 8)}
+    assert sorted(found) == [(*pair, len(products), sum(products)) for pair, products in sorted(shared.items()) if len(products) >= 4]
