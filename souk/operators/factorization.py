@@ -63,7 +63,22 @@ def number_ids(rows: DataFrame, id_col: str, number_col: str) -> DataFrame:
     return ranged.withColumn("_place", place).join(starts, "_range").select(id_col, (F.col("_start") + F.col("_place")).cast("int").alias(number_col)).checkpoint()
 
 
-def fit_als(ratings: DataFrame, rank: int = 50, max_iter: int = 10, reg: float = 0.01, seed: int = 42,
+@dataclass
+class NumberedRatings:
+    """Ratings as a fit takes them, with the numbers of their users and items."""
+
+    data: DataFrame  # user, item, rating
+    users: DataFrame  # user_id, user
+    items: DataFrame  # item_id, item
+
+
+def number_ratings(ratings: DataFrame) -> NumberedRatings:
+    """Number the users and items of (user_id, item_id, rating) for one fit or several."""
+    users, items = number_ids(ratings, "user_id", "user"), number_ids(ratings, "item_id", "item")
+    return NumberedRatings(ratings.join(users, "user_id").join(items, "item_id").select("user", "item", "rating"), users, items)
+
+
+def fit_als(ratings: DataFrame | NumberedRatings, rank: int = 50, max_iter: int = 10, reg: float = 0.01, seed: int = 42,
             blocks: int | None = None) -> RatingFactors:
     """Explicit-feedback ALS on (user_id, item_id, rating); every row is an observation.
 
@@ -71,15 +86,14 @@ def fit_als(ratings: DataFrame, rank: int = 50, max_iter: int = 10, reg: float =
     the cluster's parallelism (at least ALS's usual 10), so each block's
     factor solve stays a task-sized piece of work as the cluster grows.
     """
-    users, items = number_ids(ratings, "user_id", "user"), number_ids(ratings, "item_id", "item")
-    data = ratings.join(users, "user_id").join(items, "item_id").select("user", "item", "rating")
-    n_blocks = blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
+    numbered = ratings if isinstance(ratings, NumberedRatings) else number_ratings(ratings)
+    n_blocks = blocks or max(10, numbered.data.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
         implicitPrefs=False, nonnegative=False, coldStartStrategy="drop", seed=seed,
         numUserBlocks=n_blocks, numItemBlocks=n_blocks,
     )
-    return RatingFactors(als.fit(data), users, items)
+    return RatingFactors(als.fit(numbered.data), numbered.users, numbered.items)
 
 
 def factor_table(factors: RatingFactors) -> DataFrame:

@@ -7,13 +7,18 @@ training data, as they intend; the holdout and tuning jobs score it on later rat
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import product
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import factorization as fz
 from souk.operators import ratings as rops
 from souk.operators.ranking_metrics import average_precision, average_precisions
-from souk.session import work_dir
+from souk.session import cut_lineage, work_dir
 from souk.sources.movies import ratings_from_table, titles_from_table
 from souk.sources.tables import read_table
 
@@ -22,6 +27,9 @@ DEFAULT_USERS = (789,)
 # Ratings from this time on are kept from the models that they test.
 HOLDOUT_CUT = "2025-01-01 00:00:00Z"
 
+# Models that are fitted side by side: one computes while another waits for its last task.
+FITS_AT_ONCE = 3
+
 
 def _rated(spark: SparkSession, table_dir: str) -> DataFrame:
     return ratings_from_table(read_table(spark, table_dir, "movie_ratings"))
@@ -132,11 +140,16 @@ def tune_recommendation_model(
     schema = "rank int, regularization double, scored_rows bigint, rmse double, baseline_rmse double, chosen boolean"
     if not n_early:
         return spark.createDataFrame([], schema)
-    tried = []
-    for rank in ranks:
-        for regularization in regularizations:
-            errors = fz.holdout_errors(fz.fit_als(early, rank=rank, reg=regularization), late, mean).first()
-            tried.append((int(rank), float(regularization), errors.scored_rows, errors.rmse, errors.baseline_rmse))
+    numbered = fz.number_ratings(early)
+    numbered.data = cut_lineage(numbered.data)
+
+    def attempt(rank: int, regularization: float) -> tuple:
+        errors = fz.holdout_errors(fz.fit_als(numbered, rank=rank, reg=regularization), late, mean).first()
+        return int(rank), float(regularization), errors.scored_rows, errors.rmse, errors.baseline_rmse
+
+    attempts = [inheritable_thread_target(spark)(partial(attempt, *chosen)) for chosen in product(ranks, regularizations)]
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        tried = list(pool.map(lambda run: run(), attempts))
     best = min(tried, key=lambda row: (row[3] or 0.0, row[0], -row[1]))
     model = fz.fit_als(_rated(spark, table_dir).select("user_id", "item_id", "rating"), rank=best[0], reg=best[1])
     fz.factor_table(model).write.parquet(model_dir or work_dir(spark, "tuned_factors"))

@@ -179,3 +179,10 @@ def test_items_ahead_are_sorted_by_id_only_where_scores_tie(monkeypatch, tied):
     user = {"user_id": 1, "u": u, "rel_ids": ids[::3], "rel_scores": scores[::3]}
     found = next(fz._count_ahead(iter([pd.DataFrame({"users": [[user]], "block_ids": [ids], "block_vecs": [list(vectors)]})])))
     assert found["ahead"].tolist() == [int(((scores > s) | ((scores == s) & (ids < i))).sum()) for i, s in zip(ids[::3], scores[::3], strict=True)]
+
+
+def test_tuning_numbers_the_earlier_ratings_once(spark, sf_mid, monkeypatch):
+    numbered, number_ids = [], fz.number_ids
+    monkeypatch.setattr(fz, "number_ids", lambda rows, *names: numbered.append(names) or number_ids(rows, *names))
+    assert plans.tune_recommendation_model(spark, sf_mid, ranks=(2,), regularizations=(0.1, 1.0)).count() == 2
+    assert len(numbered) == 4  # users and items, for all attempts and for the last fit
