@@ -170,9 +170,7 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
 
 
 @F.pandas_udf(T.StringType())
-def kept_text(texts: pd.Series, bitmaps: pd.Series) -> pd.Series:
-    """The text without the lines that its bitmap drops; without a bitmap, the text."""
-
+def _kept_text(texts: pd.Series, bitmaps: pd.Series) -> pd.Series:
     def keep(text: str | None, bitmap: bytes | None) -> str | None:
         if bitmap is None or text is None:
             return text
@@ -183,6 +181,12 @@ def kept_text(texts: pd.Series, bitmaps: pd.Series) -> pd.Series:
     return pd.Series([keep(t, b) for t, b in zip(texts, bitmaps, strict=True)], dtype=object)
 
 
+def kept_text(text: str, bitmap: str) -> Column:
+    """The text without the lines that its bitmap drops; without a bitmap, the text."""
+    # Else a filter on the result would run it a second time, in workers of its own.
+    return _kept_text.asNondeterministic()(text, bitmap)
+
+
 def kept_lines_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Line counts and the digest of what stays of every stored document."""
     docs = read_table(spark, table_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -267,3 +267,10 @@ def test_word_probabilities_equal_the_sum_over_all_label_paths():
             weight = np.exp(sum(scores[t, k] for t, k in enumerate(path)) + sum(field.transitions[a, b] for a, b in itertools.pairwise(path)))
             expected[np.arange(n), path] += weight
         assert np.allclose(field.marginals(scores, first)[0], expected / expected.sum(axis=1, keepdims=True))
+
+
+def test_a_filter_on_the_kept_text_builds_it_once(spark):
+    docs = spark.createDataFrame([("one\ntwo", None)], "text string, keep_bitmap binary")
+    kept = docs.select(kept_text("text", "keep_bitmap").alias("kept")).filter(F.col("kept").rlike(r"\S"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [row.kept for row in kept.collect()] == ["one\ntwo"]
