@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,14 @@ def test_gradient_steps_read_packed_blocks(spark):
     np.testing.assert_allclose(np.sum([r.g for r in sums], axis=0), [*logistic, *hinge], atol=1e-8)
 
 
+def test_small_batches_fill_one_block():
+    """Blocks do not shrink with the batches that a session hands to its workers."""
+    rows = pa.RecordBatch.from_pydict({"y": [0.0, 1.0, 1.0, 0.0, 1.0], "x": [[float(i), 1.0] for i in range(5)]})
+    blocks = [b.to_pylist() for b in gd._packed(iter([rows.slice(0, 2), rows.slice(2, 0), rows.slice(2, 2), rows.slice(4)]))]
+    assert blocks == [b.to_pylist() for b in gd._packed(iter([rows]))]
+    assert np.frombuffer(blocks[0][0]["x"]).tolist() == [0, 1, 1, 1, 2, 1, 3, 1, 4, 1]
+
+
 def test_gradient_descent_matches_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(40, 4))
