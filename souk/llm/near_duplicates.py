near_duplicates: do not compare the pair of a bucket of two again

Symptom: Most of the Python time went into the second comparison of bucket members.
Evidence: Of 42,000 buckets that still held several components, 31,000 had two members, whose only pair was compared before (0.51 GB of documents).
Fix: Only buckets of three or more members are looked at again. The groups found are the same.
Effect: at 0.6 GB of input CPU 727 -> 464 s, shuffle 3.31 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 313 -> 313 MB; at 6 GB of input CPU 4837 -> 2613 s, shuffle 33.97 -> 23.90 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 2064 -> 2064 MB; with hot keys, at 0.6 GB of input CPU 658 -> 567 s, shuffle 1.78 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 208 -> 206 MB.

@@ -6,12 +6,12 @@ are. The classes get the minima of many universal hash functions, cut into
 bands; classes that agree in a whole band meet in a bucket.
 
 Inside a bucket no list of all pairs is made. First every member is compared
-with the bucket's least member, and links join classes into components. Only
-buckets that still hold several components are looked at again: there the
-members outside the leading component are compared with the others, in blocks
-of bounded size, and a member stops at its first link with each component. A
-pair is linked only if its full shingle sets are similar enough; signatures
-merely spare hopeless comparisons.
+with the bucket's least member, and links join classes into components. In a
+bucket of two, that was the only pair. Only larger buckets that still hold
+several components are looked at again: there the members outside the leading
+component are compared with the others, in blocks of bounded size, and a member
+stops at its first link with each component. A pair is linked only if its full
+shingle sets are similar enough; signatures merely spare hopeless comparisons.
 
 With 32 bands of 5 rows, a pair at similarity 0.8 shares no bucket with a
 probability of about 3 in a million.
@@ -124,8 +124,8 @@ def _links_with_least(members: DataFrame, sets: DataFrame, percent: int) -> Data
     return pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb", "xa", "xb").mapInArrow(run, "a long, b long")
 
 
-def _links_between_components(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links inside buckets between members of different components."""
+def _links_between_components(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int, smallest: int = 2) -> DataFrame:
+    """Links between members of different components, in buckets of at least ``smallest`` members."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(len(rows), -1)
@@ -150,7 +150,7 @@ def _links_between_components(members: DataFrame, components: DataFrame, sets: D
     buckets = placed.groupBy("bucket", "band").agg(
         F.count("*").alias("n"), F.min("component").alias("leading"), F.max("component").alias("last"), F.min(F.struct("id", "component"))["component"].alias("main")
     )
-    buckets = buckets.filter("leading <> last").select("bucket", "band", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    buckets = buckets.filter((F.col("leading") != F.col("last")) & (F.col("n") >= smallest)).select("bucket", "band", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     placed = placed.join(buckets, ["bucket", "band"]).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     # Each row answers in its own block; rows outside the main component also ask, block by block.
@@ -186,7 +186,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     links = saved(_links_with_least(members, sets, percent))
     components = connected_components(links)
-    more = saved(_links_between_components(members, components, sets, percent))
+    more = saved(_links_between_components(members, components, sets, percent, smallest=3))
     if not more.isEmpty():
         components = connected_components(links.union(more))
 

@@ -78,6 +78,29 @@ def test_a_pair_counts_as_compared_only_if_it_shared_a_bucket(spark):
     assert [tuple(r) for r in links.collect()] == [(1, 0)]
 
 
+def test_buckets_whose_pairs_are_all_compared_are_left_out(spark):
+    """Texts 0 to 2 are equal; bucket 7 holds all three, bucket 9 only the first two."""
+    shingles, signature = np.arange(50, dtype=np.uint64).tobytes(), np.zeros(BANDS * ROWS, np.uint16).tobytes()
+    bands = [np.full(BANDS, k, np.int64).tobytes() for k in range(3)]
+    sets = spark.createDataFrame([(k, signature, bands[k], shingles) for k in range(3)], "id long, signature binary, bands binary, shingles binary")
+    two, three = ([(bucket, band, k, 0) for k in range(n)] for bucket, band, n in ((9, 1, 2), (7, 2, 3)))
+
+    def links(members):
+        members = spark.createDataFrame(members, "bucket long, band int, id long, least long")
+        return {tuple(r) for r in _links_between_components(members, spark.createDataFrame([], "id long, component long"), sets, 80, smallest=3).collect()}
+
+    assert links(two) == set()
+    assert links(two + three) == links(three) == {(1, 0), (1, 2), (2, 0), (2, 1)}
+
+
+def test_members_that_differ_from_the_least_are_linked_with_each_other(spark):
+    """Texts 1 and 2 are near copies; both resemble text 0 too little, but meet it in some buckets."""
+    words = sentence(random.Random(6), 400).split()
+    rows = [(0, [*words[:330], *["other"] * 70]), (1, words), (2, [*words[:-5], "changed"]), (2, [*words[:-5], "changed"]), (None, words)]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in rows], "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in near_duplicate_components(docs, percent=90).collect()) == [(0, 0), (1, 1), (2, 1), (2, 1)]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
